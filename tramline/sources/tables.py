@@ -41,10 +41,14 @@ SERVICE_ALERTS = _schema(
 
 FEED_SNAPSHOTS = _schema("path string, feed_type string, fetched_at timestamp, content binary")
 
+QUARANTINE = _schema("path string, feed_type string, fetched_at timestamp, content_bytes bigint,"
+                     " error string, ingest_date date")
+
 FEED_TABLE_SCHEMAS = {
     "trip_updates": TRIP_UPDATES,
     "vehicle_positions": VEHICLE_POSITIONS,
     "service_alerts": SERVICE_ALERTS,
+    "feed_quarantine": QUARANTINE,
 }
 
 
@@ -55,3 +59,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table this library wrote, under its declared schema (empty tables included)."""
+    return spark.read.schema(schema).parquet(path)
