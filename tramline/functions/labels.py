@@ -50,8 +50,9 @@ def one_decimal_label(value: Column) -> Column:
     """A double with one decimal and no grouping separators.
 
     The nearest one-decimal value of the exact binary number; an exact binary
-    tie (such as 0.25) rounds away from zero.
+    tie (such as 0.25) rounds away from zero. Decimals are taken as doubles.
     """
+    value = value.cast("double")
     exact_tie = ((value * 4) == F.floor(value * 4)) & ((value * 10) != F.floor(value * 10)) \
         & ((value * 20) == F.floor(value * 20))
     nearest = F.regexp_replace(F.format_number(value, 1), ",", "")
