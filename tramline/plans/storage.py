@@ -1,9 +1,10 @@
 """Where jobs keep the tables and checkpoints they write.
 
-On a cluster the shared folder named by ``spark.checkpoint.dir`` is used, so
-written state survives the loss of any executor.  Only when the session names
-no such folder (a local session, as in tests) is a fresh scratch folder
-created and registered as the checkpoint folder.
+Jobs write under the shared folder named by ``spark.checkpoint.dir``, so
+written state survives the loss of any executor.  A local session (a single
+machine, as in tests) that names no such folder gets a fresh scratch folder
+registered as its checkpoint folder; any other session must name a shared
+folder, since a machine-local one is invisible to the rest of a cluster.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster; "
+                             "jobs write their state and tables there")
         root = tempfile.mkdtemp(prefix="tramline-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
