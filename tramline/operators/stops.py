@@ -36,11 +36,19 @@ def connected_components(edges: DataFrame, nodes: DataFrame, spark: SparkSession
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    cached = []
     for i in range(max_iterations):
         offers = (und.join(labels.withColumnRenamed("node", "src"), "src", "inner")
                   .select(F.col("dst").alias("node"), "label"))
         new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        if (i + 1) % checkpoint_every == 0:
+            new = new.checkpoint()
+            for frame in cached:
+                frame.unpersist()
+            cached = []
+        else:
+            new = new.cache()
+            cached.append(new)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node", "inner")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -52,11 +60,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, spark: SparkSession
 def stop_clusters(stops: DataFrame, spark: SparkSession, distance_m: float = 50.0) -> DataFrame:
     """Connected components of stops linked by great-circle distance at most ``distance_m``.
 
-    Stops are placed in a grid of cubes over their unit vectors whose side
-    makes every cube's diagonal equal the chord of ``distance_m``: stops in
-    one cube are always linked, so each is tied to its cube's first stop
-    (linear, even when a third of all stops share one spot), and exact
-    distances are computed only between stops of neighbouring cubes.
+    Stops at one spot (equal coordinates) are tied to the spot's first stop,
+    and only that stop enters the search, so a crowded spot adds no pairs.
+    Spots are placed in a grid of cubes over their unit vectors whose side
+    makes every cube's diagonal equal the chord of ``distance_m``: spots in
+    one cube are always linked, so each is tied to its cube's first spot
+    (linear in the spots of a cube), and exact distances are computed only
+    between spots of neighbouring cubes.
     """
     chord = chord_for_arc(distance_m)
     side = chord / math.sqrt(3.0)
@@ -64,9 +74,13 @@ def stop_clusters(stops: DataFrame, spark: SparkSession, distance_m: float = 50.
     lon = parse_coordinate(F.col("stop_lon"))
     pts = (stops.select("stop_id", lat.alias("lat"), lon.alias("lon"))
            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    spots = pts.groupBy("lat", "lon").agg(F.min("stop_id").alias("spot"))
+    same_spot = (pts.join(spots, ["lat", "lon"], "inner")
+                 .where(F.col("stop_id") != F.col("spot"))
+                 .select(F.col("stop_id").alias("src"), F.col("spot").alias("dst")))
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    cells = pts.select("stop_id", "lat", "lon", F.floor(x / side).alias("cx"),
-                       F.floor(y / side).alias("cy"), F.floor(z / side).alias("cz"))
+    cells = spots.select(F.col("spot").alias("stop_id"), "lat", "lon", F.floor(x / side).alias("cx"),
+                         F.floor(y / side).alias("cy"), F.floor(z / side).alias("cz"))
     checkpoint_root(spark)
     cells = cells.checkpoint()
     heads = cells.groupBy("cx", "cy", "cz").agg(F.min("stop_id").alias("head"))
@@ -85,8 +99,8 @@ def stop_clusters(stops: DataFrame, spark: SparkSession, distance_m: float = 50.
             .where(haversine_m(F.col("lat1"), F.col("lon1"), F.col("lat"), F.col("lon"))
                    <= distance_m)
             .select("src", F.col("stop_id").alias("dst")))
-    edges = star.unionByName(near)
-    labels = connected_components(edges, cells.select(F.col("stop_id").alias("node")), spark)
+    edges = same_spot.unionByName(star).unionByName(near)
+    labels = connected_components(edges, pts.select(F.col("stop_id").alias("node")), spark)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label", "inner")
             .select(F.col("node").alias("stop_id"), F.col("label").alias("cluster_id"),
