@@ -15,11 +15,13 @@ MULTILINE_FILES = {"routes", "stops", "agency"}
 def load_static_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read one GTFS text file (or folder of parts) with a header, every column as text.
 
-    Quoted fields use doubled quotes; empty fields read as NULL; column names
-    come from the header, so unknown columns pass through.
+    Quoted fields use doubled quotes; empty fields read as NULL; blanks around
+    a value are kept; column names come from the header, so unknown columns
+    pass through.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8").csv(path))
 
 
