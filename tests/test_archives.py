@@ -115,3 +115,14 @@ def test_unzip_skips_metadata_and_parses_csv(spark):
         want += [(day, "routes.txt", 1, (("route_id", "064"),)),
                  (day, "stops.txt", 1, stop1), (day, "stops.txt", 2, stop2)]
     assert got == sorted(want)
+
+
+def test_unzip_reads_lines_with_lf_or_crlf_and_keeps_bare_cr(spark):
+    text = "﻿stop_id,stop_name\r\n1,A\n\r\n2,\"B, \"\"x\"\"\"\r\n3,C\rD\n".encode("utf-8")
+    z = make_zip({"stops.txt": text})
+    df = spark.createDataFrame([("s", dt.datetime(2026, 3, 1), z)],
+                               "source string, fetched_at timestamp, content binary")
+    got = {(r.line_no, tuple(sorted(r.record.items()))) for r in schedule_unzip(df).collect()}
+    assert got == {(1, (("stop_id", "1"), ("stop_name", "A"))),
+                   (2, (("stop_id", "2"), ("stop_name", 'B, "x"'))),
+                   (3, (("stop_id", "3"), ("stop_name", "C\rD")))}

@@ -106,6 +106,18 @@ def archive_versions(archives: DataFrame, store_path: str, tz: str = "Europe/Rom
     return versions
 
 
+def _split_fields(line: str) -> list[str]:
+    """Fields of one CSV line; a carriage return inside the line stays in its value.
+
+    Python's CSV reader rejects a bare CR in an unquoted field, so CRs are
+    swapped for a character the line does not hold while it splits.
+    """
+    if "\r" not in line:
+        return next(csv.reader([line]))
+    mark = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in line)
+    return [f.replace(mark, "\r") for f in next(csv.reader([line.replace("\r", mark)]))]
+
+
 def _member_rows(data: bytes) -> Iterator[tuple[str, int, dict]]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
@@ -116,22 +128,24 @@ def _member_rows(data: bytes) -> Iterator[tuple[str, int, dict]]:
             name = info.filename
             if info.is_dir() or name.startswith(SKIPPED_PREFIXES) or name.endswith(SKIPPED_SUFFIXES):
                 continue
+            header, line_no = None, 0
             try:
-                text = zf.read(info).decode("utf-8-sig", errors="replace")
-            except Exception:
+                with io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", errors="replace",
+                                      newline="\n") as text:
+                    for line in text:
+                        line = line[:-1] if line.endswith("\n") else line
+                        if line.endswith("\r"):
+                            line = line[:-1]
+                        if line == "":
+                            continue
+                        fields = _split_fields(line)
+                        if header is None:
+                            header = fields
+                            continue
+                        line_no += 1
+                        yield name, line_no, dict(zip(header, fields))
+            except (zipfile.BadZipFile, OSError, EOFError):
                 continue
-            header, line_no = None, 0
-            for line in text.split("\n"):
-                if line.endswith("\r"):
-                    line = line[:-1]
-                if line == "":
-                    continue
-                fields = next(csv.reader([line]))
-                if header is None:
-                    header = fields
-                    continue
-                line_no += 1
-                yield name, line_no, dict(zip(header, fields))
 
 
 def _unzip_batches(batches: Iterator) -> Iterator:
@@ -142,8 +156,9 @@ def _unzip_batches(batches: Iterator) -> Iterator:
     schema = to_arrow_schema(UNZIPPED_SCHEMA)
     buf = []
     for batch in batches:
-        cols = batch.to_pydict()
-        for source, fetched, content in zip(cols["source"], cols["fetched_at"], cols["content"]):
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            source, fetched, content = row["source"], row["fetched_at"], row["content"]
             if content is None:
                 continue
             for member, line_no, rec in _member_rows(content):
@@ -160,7 +175,9 @@ def schedule_unzip(archives: DataFrame) -> DataFrame:
     """One row per archive row, text member and data line, as a field-name-to-value map.
 
     Rows that are not readable ZIPs give no rows.  Each task unpacks the
-    archives of its partition one at a time and emits bounded batches.
+    archives of its partition one at a time, reads each member line by line
+    (LF or CRLF endings; no member is held whole in memory) and emits
+    bounded batches.
     """
     return (archives.select("source", "fetched_at", "content")
             .mapInArrow(_unzip_batches, UNZIPPED_SCHEMA))
