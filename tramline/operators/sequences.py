@@ -1,4 +1,4 @@
-"""Ordered comparisons within groups: bunching, headways and service sessions.
+"""Ordered comparisons within groups: bunching, headways, service sessions and dwell times.
 
 A group such as one busy stop of one route may hold a large share of all
 rows.  ``with_previous`` therefore splits every group into time buckets,
@@ -90,6 +90,29 @@ def headway_regularity(trip_updates: DataFrame, schedule: DataFrame) -> DataFram
             .select(*key, "n_observed", "mean_headway_s", "sd_headway_s", "mean_sched_headway_s"))
 
 
+def running_max(df: DataFrame, keys: list[str], time_col: str, value_col: str, out_col: str,
+                bucket_s: int = DAY_S) -> DataFrame:
+    """Add ``out_col``: the maximum of ``value_col`` over the rows up to each row within ``keys``.
+
+    Rows are ordered by ``time_col``, which must be unique within ``keys``,
+    and ``value_col`` must grow with it (such as the time a run started), so
+    the running maximum inside a time bucket, when set, is the answer, and
+    otherwise it comes from the nearest earlier bucket of the same group.
+    """
+    df = df.withColumn("_bucket", F.floor(F.col(time_col) / bucket_s))
+    w_in = (Window.partitionBy(*keys, "_bucket").orderBy(time_col)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = df.withColumn("_in_bucket", F.max(value_col).over(w_in))
+    carried = (df.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bmax"))
+               .withColumn("_carry", F.max("_bmax").over(
+                   Window.partitionBy(*keys).orderBy("_bucket")
+                   .rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*keys, "_bucket", "_carry"))
+    return (running.join(carried, [*keys, "_bucket"], "left")
+            .withColumn(out_col, F.coalesce("_in_bucket", "_carry"))
+            .drop("_bucket", "_in_bucket", "_carry"))
+
+
 def vehicle_service_sessions(positions: DataFrame, gap_s: int = 900,
                              bucket_s: int = DAY_S) -> DataFrame:
     """Split each vehicle's pings into sessions separated by silences longer than ``gap_s``."""
@@ -99,20 +122,42 @@ def vehicle_service_sessions(positions: DataFrame, gap_s: int = 900,
     prev = with_previous(stamps, ["vehicle_id"], "ts", [], [], bucket_s)
     starts = prev.withColumn("start", F.when(
         F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_s), F.col("ts")))
-    starts = starts.withColumn("_bucket", F.floor(F.col("ts") / bucket_s))
-    w_in = (Window.partitionBy("vehicle_id", "_bucket").orderBy("ts")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = starts.withColumn("in_bucket", F.max("start").over(w_in))
-    carried = (starts.groupBy("vehicle_id", "_bucket").agg(F.max("start").alias("bmax"))
-               .withColumn("carry", F.max("bmax").over(
-                   Window.partitionBy("vehicle_id").orderBy("_bucket")
-                   .rowsBetween(Window.unboundedPreceding, -1)))
-               .select("vehicle_id", "_bucket", "carry"))
-    sessions = (running.join(carried, ["vehicle_id", "_bucket"], "left")
-                .select("vehicle_id", "ts",
-                        F.coalesce("in_bucket", "carry").alias("session_start")))
+    sessions = (running_max(starts, ["vehicle_id"], "ts", "start", "session_start", bucket_s)
+                .select("vehicle_id", "ts", "session_start"))
     return (pings.join(sessions, ["vehicle_id", "ts"], "inner")
             .groupBy("vehicle_id", "session_start")
             .agg(F.max("ts").alias("session_end"), F.count_distinct("ts").alias("pings"),
                  F.count_distinct("trip_id").alias("trips"),
                  F.count_distinct("route_id").alias("routes")))
+
+
+# Vehicle position status code meaning the vehicle stands at its stop.
+STOPPED_AT = 1
+
+
+def dwell_times(positions: DataFrame, max_gap_s: int = 300, bucket_s: int = DAY_S) -> DataFrame:
+    """Seconds vehicles stand at each stop, per route and stop.
+
+    A ping is one (vehicle, vehicle timestamp); it stands at the smallest
+    stop ID that a STOPPED_AT row of that ping names, or at none.  A visit is
+    a run of a vehicle's consecutive pings at one stop, broken by a silence
+    over ``max_gap_s``; its dwell is the time from its first to its last ping
+    (0 for a single ping), and its route the smallest route ID its pings name.
+    """
+    stopped = (F.col("current_status") == STOPPED_AT) & F.col("stop_id").isNotNull()
+    pings = (positions.where(F.col("vehicle_id").isNotNull() & (F.col("vehicle_timestamp") > 0))
+             .groupBy("vehicle_id", F.col("vehicle_timestamp").alias("ts"))
+             .agg(F.min(F.when(stopped, F.col("stop_id"))).alias("stop_id"),
+                  F.min(F.when(stopped, F.col("route_id"))).alias("route_id")))
+    prev = with_previous(pings, ["vehicle_id"], "ts", [], ["stop_id"], bucket_s)
+    starts = (prev.where(F.col("stop_id").isNotNull())
+              .withColumn("start", F.when(
+                  F.col("prev_stop_id").isNull() | (F.col("prev_stop_id") != F.col("stop_id"))
+                  | ((F.col("ts") - F.col("prev_ts")) > max_gap_s), F.col("ts"))))
+    visits = (running_max(starts, ["vehicle_id"], "ts", "start", "visit_start", bucket_s)
+              .groupBy("vehicle_id", "visit_start", "stop_id")
+              .agg((F.max("ts") - F.col("visit_start")).alias("dwell_s"),
+                   F.count(F.lit(1)).alias("pings"), F.min("route_id").alias("route_id")))
+    return (visits.groupBy("route_id", "stop_id")
+            .agg(F.count(F.lit(1)).alias("visits"), F.sum("pings").alias("pings"),
+                 F.avg("dwell_s").alias("avg_dwell_s"), F.max("dwell_s").alias("max_dwell_s")))

@@ -82,6 +82,10 @@ def vehicle_service_sessions(spark: SparkSession, data_dir: str, gap_s: int = 90
                                               gap_s)
 
 
+def dwell_times(spark: SparkSession, data_dir: str, max_gap_s: int = 300) -> DataFrame:
+    return sequences.dwell_times(read_table(spark, data_dir, "vehicle_positions"), max_gap_s)
+
+
 def expanded_schedule(spark: SparkSession, data_dir: str, tz: str = "Europe/Rome") -> DataFrame:
     return schedule.schedule_expand(read_table(spark, data_dir, "gtfs_trips"),
                                     read_table(spark, data_dir, "gtfs_calendar_dates"),
