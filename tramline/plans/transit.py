@@ -37,6 +37,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.approx_delay_quantiles(read_table(spark, data_dir, "trip_updates"))
 
 
+def delay_propagation(spark: SparkSession, data_dir: str, tz: str = "Europe/Rome") -> DataFrame:
+    return delays.delay_propagation(read_table(spark, data_dir, "trip_updates"), tz)
+
+
 def route_delay_drift(spark: SparkSession, data_dir: str, min_arrivals: int = 100) -> DataFrame:
     return delays.route_delay_drift(read_table(spark, data_dir, "trip_updates"), min_arrivals)
 
