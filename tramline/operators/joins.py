@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (routes, stops, calendars, weather hours) far below this row
@@ -19,3 +19,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Largest estimated size of a side shipped whole to every task.
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_fits(df: DataFrame, row_bytes: Column,
+                      max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if the sum of ``row_bytes`` over its rows is at most ``max_bytes``.
+
+    For sides whose rows vary widely in size, such as rows holding arrays,
+    where a row count alone bounds nothing.  ``row_bytes`` estimates one
+    row's size from its columns.  The sum runs on this side only and returns
+    one number.
+    """
+    total = df.agg(F.sum(row_bytes)).head()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

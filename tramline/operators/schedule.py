@@ -9,7 +9,7 @@ from tramline.functions.geo import haversine_m, parse_coordinate
 from tramline.functions.timefmt import (date_to_yyyymmdd, gtfs_clock_seconds, service_date,
                                         service_day_origin)
 from tramline.operators.arrivals import final_prediction
-from tramline.operators.joins import broadcast_if_small
+from tramline.operators.joins import broadcast_if_fits, broadcast_if_small
 
 
 def active_service_dates(calendar_dates: DataFrame) -> DataFrame:
@@ -77,7 +77,9 @@ def ghost_trips(schedule: DataFrame, trip_updates: DataFrame, positions: DataFra
     spans = (schedule.groupBy("service_date", "trip_id", "route_id")
              .agg(F.min("sched_arrival").alias("lo"), F.max("sched_arrival").alias("hi"))
              .where(F.col("lo").isNotNull()))
-    hours = broadcast_if_small(poll_hours(trip_updates, positions), 1_000_000)
+    # Each hour row holds up to 3,600 eight-byte instants, so the broadcast is bounded in bytes.
+    hours = broadcast_if_fits(poll_hours(trip_updates, positions),
+                              F.lit(16) + F.lit(8) * F.size("polls"))
     span_hours = spans.select("*", F.explode(F.sequence(F.floor(F.col("lo") / 3600),
                                                          F.floor(F.col("hi") / 3600))).alias("hour"))
     judged = (span_hours.join(hours, "hour", "inner")
