@@ -19,11 +19,14 @@ DAY_S = 86400
 
 
 def with_previous(df: DataFrame, keys: list[str], time_col: str, tie_cols: list[str],
-                  carry_cols: list[str], bucket_s: int = DAY_S) -> DataFrame:
+                  carry_cols: list[str], bucket_s: int = DAY_S,
+                  keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for the time, tie and carried columns of each row's predecessor.
 
     Rows are ordered by ``time_col`` then ``tie_cols`` within ``keys``.  The
-    first row of a group gets NULLs.
+    first row of a group gets NULLs.  With ``keep_bucket`` the ``_bucket``
+    column stays, so that a following ``running_max`` over the same keys finds
+    the rows already clustered and shuffles them no more.
     """
     cols = [time_col] + tie_cols + carry_cols
     b = F.floor(F.col(time_col) / bucket_s)
@@ -40,7 +43,7 @@ def with_previous(df: DataFrame, keys: list[str], time_col: str, tie_cols: list[
     for c in cols:
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_carry")[c]).otherwise(F.col(f"prev_{c}")))
-    return joined.drop("_bucket", "_rn", "_carry")
+    return joined.drop("_rn", "_carry") if keep_bucket else joined.drop("_bucket", "_rn", "_carry")
 
 
 def bus_bunching(trip_updates: DataFrame, gap_s: int = 120) -> DataFrame:
@@ -97,9 +100,12 @@ def running_max(df: DataFrame, keys: list[str], time_col: str, value_col: str, o
     Rows are ordered by ``time_col``, which must be unique within ``keys``,
     and ``value_col`` must grow with it (such as the time a run started), so
     the running maximum inside a time bucket, when set, is the answer, and
-    otherwise it comes from the nearest earlier bucket of the same group.
+    otherwise it comes from the nearest earlier bucket of the same group.  A
+    ``_bucket`` column already present (from ``with_previous`` with the same
+    ``bucket_s``) is used as it is.
     """
-    df = df.withColumn("_bucket", F.floor(F.col(time_col) / bucket_s))
+    if "_bucket" not in df.columns:
+        df = df.withColumn("_bucket", F.floor(F.col(time_col) / bucket_s))
     w_in = (Window.partitionBy(*keys, "_bucket").orderBy(time_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = df.withColumn("_in_bucket", F.max(value_col).over(w_in))
@@ -119,7 +125,7 @@ def vehicle_service_sessions(positions: DataFrame, gap_s: int = 900,
     pings = (positions.where(F.col("vehicle_id").isNotNull() & (F.col("vehicle_timestamp") > 0))
              .select("vehicle_id", F.col("vehicle_timestamp").alias("ts"), "trip_id", "route_id"))
     stamps = pings.select("vehicle_id", "ts").distinct()
-    prev = with_previous(stamps, ["vehicle_id"], "ts", [], [], bucket_s)
+    prev = with_previous(stamps, ["vehicle_id"], "ts", [], [], bucket_s, keep_bucket=True)
     starts = prev.withColumn("start", F.when(
         F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_s), F.col("ts")))
     sessions = (running_max(starts, ["vehicle_id"], "ts", "start", "session_start", bucket_s)
@@ -149,7 +155,7 @@ def dwell_times(positions: DataFrame, max_gap_s: int = 300, bucket_s: int = DAY_
              .groupBy("vehicle_id", F.col("vehicle_timestamp").alias("ts"))
              .agg(F.min(F.when(stopped, F.col("stop_id"))).alias("stop_id"),
                   F.min(F.when(stopped, F.col("route_id"))).alias("route_id")))
-    prev = with_previous(pings, ["vehicle_id"], "ts", [], ["stop_id"], bucket_s)
+    prev = with_previous(pings, ["vehicle_id"], "ts", [], ["stop_id"], bucket_s, keep_bucket=True)
     starts = (prev.where(F.col("stop_id").isNotNull())
               .withColumn("start", F.when(
                   F.col("prev_stop_id").isNull() | (F.col("prev_stop_id") != F.col("stop_id"))
