@@ -16,6 +16,7 @@ from tramline.functions.timefmt import service_date
 from tramline.operators.arrivals import final_prediction
 
 DAY_S = 86400
+HOUR_S = 3600
 
 
 def with_previous(df: DataFrame, keys: list[str], time_col: str, tie_cols: list[str],
@@ -67,7 +68,8 @@ def headway_regularity(trip_updates: DataFrame, schedule: DataFrame) -> DataFram
     """Observed against scheduled headways per route, stop and service date.
 
     Groups include the service date, so each is one day at one stop; the
-    mean of consecutive gaps telescopes to (last - first) / (n - 1).
+    mean of consecutive gaps telescopes to (last - first) / (n - 1).  Gaps
+    are found per hour bucket, so one busy stop-day is spread over tasks.
     """
     obs = (final_prediction(trip_updates)
            .where((F.col("arrival_time") > 0) & F.col("route_id").isNotNull()
@@ -76,9 +78,9 @@ def headway_regularity(trip_updates: DataFrame, schedule: DataFrame) -> DataFram
            .where(F.col("service_date").isNotNull())
            .select("route_id", "stop_id", "service_date", "arrival_time"))
     key = ["route_id", "stop_id", "service_date"]
-    w = Window.partitionBy(*key).orderBy("arrival_time")
-    gaps = obs.withColumn("gap", (F.col("arrival_time") - F.lag("arrival_time").over(w))
-                          .cast("double"))
+    # Hour buckets split a busy stop's day over tasks; tied arrivals give a zero gap in any order.
+    gaps = (with_previous(obs, key, "arrival_time", [], [], HOUR_S)
+            .withColumn("gap", (F.col("arrival_time") - F.col("prev_arrival_time")).cast("double")))
     observed = (gaps.groupBy(*key)
                 .agg(F.count(F.lit(1)).alias("n_observed"), F.avg("gap").alias("mean_headway_s"),
                      F.stddev_pop("gap").alias("sd_headway_s"))
