@@ -41,6 +41,11 @@ def rank_grade(rank: Column) -> Column:
     return F.when(rank.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise("F"))
 
 
+def quintile_grade(quintile: Column) -> Column:
+    """Letter grade of a 1-5 quintile (as from ``ntile(5)``): A, B, C, D, then F."""
+    return F.element_at(F.array(*[F.lit(g) for g in GRADE_ORDER]), quintile.cast("int"))
+
+
 def grade_index(grade: Column) -> Column:
     """Position of a grade in best-first order (A is 0)."""
     return F.array_position(F.array(*[F.lit(g) for g in GRADE_ORDER]), grade)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.functions.labels import grade_index, one_decimal_label, rank_grade
+from tramline.functions.labels import grade_index, one_decimal_label, quintile_grade, rank_grade
 from tramline.operators.joins import broadcast_if_small
 
 
@@ -124,26 +124,45 @@ def regional_metrics(municipal: DataFrame, readings: DataFrame, year: int = 2024
             .where(F.col("value").isNotNull()))
 
 
-def metric_leaderboard(metrics: DataFrame) -> DataFrame:
-    """Each metric's regions best first with rank, grade, label and bar fraction."""
+GRADINGS = ("cutoffs", "quintiles")
+
+
+def graded(rank: Column, window: Window, grading: str) -> Column:
+    """Grade of a rank: fixed cut-offs of four ranks per letter, or quintiles of the ranked rows."""
+    if grading not in GRADINGS:
+        raise ValueError(f"grading must be one of {GRADINGS}, not {grading!r}")
+    if grading == "cutoffs":
+        return rank_grade(rank)
+    return F.when(rank.isNotNull(), quintile_grade(F.ntile(5).over(window)))
+
+
+def metric_leaderboard(metrics: DataFrame, grading: str = "cutoffs") -> DataFrame:
+    """Each metric's regions best first with rank, grade, label and bar fraction.
+
+    ``grading`` is ``"cutoffs"`` (ranks 1-4 A, 5-8 B, 9-12 C, 13-16 D, then
+    F) or ``"quintiles"`` (five near-equal groups of the ranked regions, so
+    the letters scale with the number of regions).  The two agree for 20.
+    """
     cfg = broadcast_if_small(metric_config(metrics.sparkSession))
     m = metrics.join(cfg, "metric", "inner")
     signed = F.when(F.col("higher_is_better"), -F.col("value")).otherwise(F.col("value"))
     w = Window.partitionBy("metric").orderBy(signed, F.col("region"))
     return (m.withColumn("rank", F.row_number().over(w))
+            .withColumn("grade", graded(F.col("rank"), w, grading))
             .select("metric", "rank", "region", "value",
                     F.concat(one_decimal_label(F.col("value")), F.col("unit")).alias("label"),
                     F.greatest(F.col("value") / F.col("max_scale"), F.lit(0.0)).alias("fraction"),
-                    rank_grade(F.col("rank")).alias("grade"))
+                    "grade")
             .orderBy("metric", "rank"))
 
 
-def report_card(leaderboard: DataFrame) -> DataFrame:
+def report_card(leaderboard: DataFrame, grading: str = "cutoffs") -> DataFrame:
     """Overall rank and grade per region from the three metric ranks.
 
     Ranks are merged per region with one pivot (a full outer merge).  The
     overall order is by rank sum, then waste rank; a region missing a metric
-    gets no overall position.
+    gets no overall position.  ``grading`` grades the overall rank as in
+    ``metric_leaderboard``.
     """
     names = [m.name for m in METRICS]
     wide = (leaderboard.groupBy("region").pivot("metric", names)
@@ -158,7 +177,7 @@ def report_card(leaderboard: DataFrame) -> DataFrame:
                     F.col("land_rank").cast("int").alias("land_rank"), "land_grade",
                     F.col("air_rank").cast("int").alias("air_rank"), "air_grade", "rank_sum",
                     (F.col("rank_sum") / 3.0).alias("mean_rank"), "overall_rank",
-                    rank_grade(F.col("overall_rank")).alias("overall_grade")))
+                    graded(F.col("overall_rank"), ordered, grading).alias("overall_grade")))
 
 
 def grade_consistency(card: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ def regional_metrics(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
     return scorecard.regional_metrics(_municipal(spark, data_dir), _air(spark, data_dir), year)
 
 
-def metric_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.metric_leaderboard(regional_metrics(spark, data_dir))
+def metric_leaderboard(spark: SparkSession, data_dir: str, grading: str = "cutoffs") -> DataFrame:
+    return scorecard.metric_leaderboard(regional_metrics(spark, data_dir), grading)
 
 
-def report_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.report_card(metric_leaderboard(spark, data_dir))
+def report_card(spark: SparkSession, data_dir: str, grading: str = "cutoffs") -> DataFrame:
+    return scorecard.report_card(metric_leaderboard(spark, data_dir, grading), grading)
 
 
 def pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
