@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.functions.labels import grade_index, one_decimal_label, quintile_grade, rank_grade
+from tramline.functions.labels import (GRADE_ORDER, grade_index, one_decimal_label, quintile_grade,
+                                      rank_grade)
 from tramline.operators.joins import broadcast_if_small
 
 
@@ -184,7 +185,7 @@ def grade_consistency(card: DataFrame) -> DataFrame:
     """Best and worst metric grade per region; uniform when all three agree."""
     grades = F.filter(F.array("waste_grade", "land_grade", "air_grade"), lambda g: g.isNotNull())
     idx = F.transform(grades, lambda g: grade_index(g))
-    order = F.array(*[F.lit(g) for g in ["A", "B", "C", "D", "F"]])
+    order = F.array(*[F.lit(g) for g in GRADE_ORDER])
     best = F.element_at(order, F.array_min(idx).cast("int"))
     worst = F.element_at(order, F.array_max(idx).cast("int"))
     return (card.where(F.size(grades) > 0)
