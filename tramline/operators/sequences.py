@@ -33,14 +33,16 @@ def with_previous(df: DataFrame, keys: list[str], time_col: str, tie_cols: list[
     b = F.floor(F.col(time_col) / bucket_s)
     df = df.withColumn("_bucket", b)
     w = Window.partitionBy(*keys, "_bucket").orderBy(time_col, *tie_cols)
-    inner = df.withColumn("_rn", F.row_number().over(w))
+    # The bucket's last row comes from a window over the same partitions, so both
+    # branches below share one shuffle (and one scan) of the rows.
+    inner = (df.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_last", F.max(F.struct(*[F.col(c) for c in cols]))
+                         .over(Window.partitionBy(*keys, "_bucket"))))
     for c in cols:
         inner = inner.withColumn(f"prev_{c}", F.lag(c).over(w))
-    lasts = (df.groupBy(*keys, "_bucket")
-             .agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_last")))
-    lasts = lasts.select(*keys, "_bucket", F.lag("_last").over(
+    lasts = inner.where(F.col("_rn") == 1).select(*keys, "_bucket", F.lag("_last").over(
         Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    joined = inner.join(lasts, [*keys, "_bucket"], "left")
+    joined = inner.drop("_last").join(lasts, [*keys, "_bucket"], "left")
     for c in cols:
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_carry")[c]).otherwise(F.col(f"prev_{c}")))
