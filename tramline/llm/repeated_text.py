@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.llm.suffix_array import repeated_windows
-from tramline.plans.storage import checkpoint_root
+from tramline.plans.storage import run_dir
 from tramline.sources.tables import read_table
 
 WIDTH = 400
@@ -102,20 +102,26 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["gram", "content", "low", "high"]).astype("int64")
 
 
+def _written(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The rows written to the shared folder as Parquet and read back, which is smaller than a checkpoint."""
+    folder = run_dir(spark, "repeated_text")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def repeated_spans(documents: DataFrame, spark: SparkSession, task_sections: int = 4000) -> DataFrame:
     """Byte spans of the texts of (doc_id, text) that repeated windows cover: doc_id, low and high.
 
     Spans may overlap.  Sections that only occur in one form are settled by
     counting; the texts of the others are fetched once per form and compared.
     """
-    checkpoint_root(spark)
-    sections = documents.select("doc_id", "text").mapInPandas(
-        _sections, "doc_id long, gram long, content long, start long, end long").checkpoint()
+    sections = _written(documents.select("doc_id", "text").mapInPandas(
+        _sections, "doc_id long, gram long, content long, start int, end int"), spark)
     forms = (sections.groupBy("gram", "content")
              .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("first")))
     grams = (forms.groupBy("gram").agg(F.count(F.lit(1)).alias("forms"), F.sum("copies").alias("all"))
              .where("all > 1"))
-    known = forms.join(grams, "gram").checkpoint()
+    known = _written(forms.join(grams, "gram").drop("all"), spark)
     wanted = (known.where("forms > 1").select(F.col("first.doc_id").alias("doc_id"),
                                               F.struct("gram", "content", "first.start", "first.end").alias("w"))
               .groupBy("doc_id").agg(F.collect_list("w").alias("wanted")))
@@ -125,8 +131,7 @@ def repeated_spans(documents: DataFrame, spark: SparkSession, task_sections: int
               .groupBy(F.pmod(F.xxhash64("gram"), F.lit(tasks))).applyInPandas(
                   _repeated, "gram long, content long, low long, high long"))
     whole = known.where("copies > 1").select("gram", "content", F.lit(0).cast("long").alias("low"),
-                                             F.col("first.end").alias("high") - F.col("first.start"))
-    whole = whole.toDF("gram", "content", "low", "high")
+                                             (F.col("first.end") - F.col("first.start")).cast("long").alias("high"))
     return (sections.join(whole.unionByName(single), ["gram", "content"])
             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
 
