@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # GTFS-Realtime StopTimeUpdate.ScheduleRelationship codes and names.
 SCHEDULE_RELATIONSHIP = {0: "SCHEDULED", 1: "SKIPPED", 2: "NO_DATA"}
-# GTFS-Realtime VehiclePosition.VehicleStopStatus codes and names.
-VEHICLE_STOP_STATUS = {0: "INCOMING_AT", 1: "STOPPED_AT", 2: "IN_TRANSIT_TO"}
+# GTFS-Realtime VehiclePosition.VehicleStopStatus codes and short names.
+VEHICLE_STOP_STATUS = {0: "INCOMING", 1: "STOPPED", 2: "IN_TRANSIT"}
 # GTFS route_type codes of the basic modes.
 ROUTE_MODE = {"0": "tram", "1": "metro", "2": "rail", "3": "bus"}
 # Scorecard grade bands: ranks 1-4 A, 5-8 B, 9-12 C, 13-16 D, anything later F.

@@ -20,9 +20,9 @@ def epoch_to_timestamp(epoch_s: Column) -> Column:
     return F.timestamp_seconds(epoch_s)
 
 
-def positive_epoch_to_timestamp(epoch_s: Column) -> Column:
+def set_epoch_to_timestamp(epoch_s: Column) -> Column:
     """Epoch seconds as an instant; NULL for NULL or 0 (an unset feed time)."""
-    return F.when(epoch_s > 0, F.timestamp_seconds(epoch_s))
+    return F.when(epoch_s != 0, F.timestamp_seconds(epoch_s))
 
 
 def utc_date(epoch_s: Column) -> Column:

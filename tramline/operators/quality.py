@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.labels import relationship_label
-from tramline.functions.timefmt import (positive_epoch_to_timestamp, service_date, utc_date)
+from tramline.functions.labels import VEHICLE_STOP_STATUS, code_label, relationship_label
+from tramline.functions.timefmt import (set_epoch_to_timestamp, service_date, utc_date)
 from tramline.operators.joins import broadcast_if_small
 
 
@@ -115,5 +115,14 @@ def labelled_trip_updates(trip_updates: DataFrame) -> DataFrame:
         "*", service_date(F.col("start_date")).alias("service_date"),
         relationship_label(F.col("schedule_relationship")).alias("relationship"),
         F.timestamp_seconds("feed_timestamp").alias("feed_time"),
-        positive_epoch_to_timestamp(F.col("arrival_time")).alias("arrival_at"),
-        positive_epoch_to_timestamp(F.col("departure_time")).alias("departure_at"))
+        set_epoch_to_timestamp(F.col("arrival_time")).alias("arrival_at"),
+        set_epoch_to_timestamp(F.col("departure_time")).alias("departure_at"))
+
+
+def labelled_vehicle_positions(positions: DataFrame) -> DataFrame:
+    """Stored vehicle positions with readable status, parsed service dates and UTC instants."""
+    return positions.select(
+        "*", service_date(F.col("start_date")).alias("service_date"),
+        code_label(F.col("current_status"), VEHICLE_STOP_STATUS).alias("status"),
+        F.timestamp_seconds("feed_timestamp").alias("feed_time"),
+        set_epoch_to_timestamp(F.col("vehicle_timestamp")).alias("vehicle_time"))

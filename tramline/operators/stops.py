@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import chord_for_arc, haversine_m, parse_coordinate, unit_vector
+from tramline.operators.components import connected_components
 from tramline.plans.storage import checkpoint_root
 
 
@@ -16,47 +17,12 @@ def stop_name_groups(stops: DataFrame) -> DataFrame:
     lat = parse_coordinate(F.col("stop_lat"))
     lon = parse_coordinate(F.col("stop_lon"))
     both = lat.isNotNull() & lon.isNotNull()
-    return (stops.groupBy(F.trim("stop_name").alias("stop_name"))
+    return (stops.groupBy(F.regexp_replace("stop_name", r"^\s+|\s+$", "").alias("stop_name"))
             .agg(F.array_sort(F.collect_list("stop_id")).alias("stop_ids"),
                  F.count(F.lit(1)).alias("n_stops"),
                  F.avg(F.when(both, lat)).alias("lat"), F.avg(F.when(both, lon)).alias("lon")))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, spark: SparkSession,
-                         checkpoint_every: int = 4, max_iterations: int = 1000) -> DataFrame:
-    """Smallest node ID of each node's component, by iterated minimum-label propagation.
-
-    ``edges`` holds (src, dst) string pairs; ``nodes`` one ``node`` column.
-    Each round is a join and an aggregation; lineage is cut by reliable
-    checkpoints in the session's checkpoint folder, and the loop stops when a
-    round changes no label (one count per round, nothing collected).
-    """
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    cached = []
-    for i in range(max_iterations):
-        offers = (und.join(labels.withColumnRenamed("node", "src"), "src", "inner")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-            for frame in cached:
-                frame.unpersist()
-            cached = []
-        else:
-            new = new.cache()
-            cached.append(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node", "inner")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def stop_clusters(stops: DataFrame, spark: SparkSession, distance_m: float = 50.0) -> DataFrame:
     """Connected components of stops linked by great-circle distance at most ``distance_m``.
 
@@ -100,7 +66,9 @@ def stop_clusters(stops: DataFrame, spark: SparkSession, distance_m: float = 50.
                    <= distance_m)
             .select("src", F.col("stop_id").alias("dst")))
     edges = same_spot.unionByName(star).unionByName(near)
-    labels = connected_components(edges, pts.select(F.col("stop_id").alias("node")), spark)
+    groups = connected_components(edges, spark).withColumnRenamed("node", "stop_id")
+    labels = (pts.select("stop_id").distinct().join(groups, "stop_id", "left")
+              .select(F.col("stop_id").alias("node"), F.coalesce("component", "stop_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label", "inner")
             .select(F.col("node").alias("stop_id"), F.col("label").alias("cluster_id"),

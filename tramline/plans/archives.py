@@ -25,4 +25,7 @@ def schedule_version_archive(spark: SparkSession, data_dir: str,
 
 
 def schedule_unzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.schedule_unzip(_archives(spark, data_dir))
+    """Rows of all schedule members; what cannot be read is listed in the run's ``damaged`` table."""
+    fetched = _archives(spark, data_dir)
+    archives.damaged_members(fetched).write.parquet(run_dir(spark, "schedule_unzip") + "/damaged")
+    return archives.schedule_unzip(fetched)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.operators import indicators, scorecard
+from tramline.plans.storage import run_dir
 from tramline.sources.tables import read_table
 
 
@@ -68,8 +69,10 @@ def rank_vs_population(spark: SparkSession, data_dir: str, year: int = 2024) ->
 
 
 def municipal_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule failure counts per year; the quarantine is ``municipal_quarantine``."""
-    return indicators.municipal_validation(_municipal(spark, data_dir))[1]
+    """Rule failure counts per year; failing rows go to the run's ``quarantine`` table."""
+    quarantine, counts = indicators.municipal_validation(_municipal(spark, data_dir))
+    quarantine.write.parquet(run_dir(spark, "municipal_data_validation") + "/quarantine")
+    return counts
 
 
 def municipal_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ tables it needs and returns the result as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tramline.operators import (arrivals, coverage, delays, quality, reliability, schedule,
                                 sequences, stops)
+from tramline.plans.storage import run_dir
 from tramline.sources.tables import read_table
 
 
@@ -130,14 +131,29 @@ def labelled_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.labelled_trip_updates(read_table(spark, data_dir, "trip_updates"))
 
 
-def trip_update_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rule_failure_counts(read_table(spark, data_dir, "trip_updates"),
-                                       quality.trip_update_rules(), "ingest_date")
+def labelled_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.labelled_vehicle_positions(read_table(spark, data_dir, "vehicle_positions"))
 
 
-def position_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rule_failure_counts(read_table(spark, data_dir, "vehicle_positions"),
-                                       quality.position_rules(), "ingest_date")
+def write_by_rules(table: DataFrame, rules: dict[str, Column], folder: str) -> None:
+    """Write rows that break a rule, with the rules' names, to ``quarantine`` and the others to ``clean``."""
+    failing, clean = quality.split_by_rules(table, rules)
+    failing.write.parquet(f"{folder}/quarantine")
+    clean.write.parquet(f"{folder}/clean")
+
+
+def trip_update_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rule failures per ingest day; the rows go to quarantine and clean tables in ``folder`` (default: a new one)."""
+    updates, rules = read_table(spark, data_dir, "trip_updates"), quality.trip_update_rules()
+    write_by_rules(updates, rules, folder or run_dir(spark, "trip_update_validation"))
+    return quality.rule_failure_counts(updates, rules, "ingest_date")
+
+
+def position_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rule failures per ingest day; the rows go to quarantine and clean tables in ``folder`` (default: a new one)."""
+    positions, rules = read_table(spark, data_dir, "vehicle_positions"), quality.position_rules()
+    write_by_rules(positions, rules, folder or run_dir(spark, "position_validation"))
+    return quality.rule_failure_counts(positions, rules, "ingest_date")
 
 
 FEED_TABLES = ["trip_updates", "vehicle_positions", "service_alerts"]

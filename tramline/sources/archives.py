@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -118,34 +120,68 @@ def _split_fields(line: str) -> list[str]:
     return [f.replace(mark, "\r") for f in next(csv.reader([line.replace("\r", mark)]))]
 
 
+def _text_members(zf: zipfile.ZipFile) -> Iterator[tuple[zipfile.ZipInfo, str | None]]:
+    """Members that are schedule text, each with the reason why it cannot be read, if any.
+
+    Reading a member to its end checks its checksum, so a damaged one is known
+    before any of its rows is used.
+    """
+    for info in zf.infolist():
+        name = info.filename
+        if info.is_dir() or name.startswith(SKIPPED_PREFIXES) or name.endswith(SKIPPED_SUFFIXES):
+            continue
+        error = None
+        try:
+            with zf.open(info) as member:
+                while member.read(1 << 20):
+                    pass
+        except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError) as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        yield info, error
+
+
+def _damage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = []
+        for source, fetched, content in zip(batch["source"], batch["fetched_at"], batch["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
+                    found += [(source, fetched, info.filename, error) for info, error in _text_members(zf) if error]
+            except Exception as exc:
+                found.append((source, fetched, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(found, columns=["source", "fetched_at", "member", "error"])
+
+
+def damaged_members(archives: DataFrame) -> DataFrame:
+    """Archive members that cannot be read, with the reason; the member is NULL for a whole archive."""
+    return (archives.select("source", "fetched_at", "content")
+            .mapInPandas(_damage, "source string, fetched_at timestamp, member string, error string"))
+
+
 def _member_rows(data: bytes) -> Iterator[tuple[str, int, dict]]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
     except Exception:
         return
     with zf:
-        for info in zf.infolist():
-            name = info.filename
-            if info.is_dir() or name.startswith(SKIPPED_PREFIXES) or name.endswith(SKIPPED_SUFFIXES):
+        for info, error in _text_members(zf):
+            if error:
                 continue
             header, line_no = None, 0
-            try:
-                with io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", errors="replace",
-                                      newline="\n") as text:
-                    for line in text:
-                        line = line[:-1] if line.endswith("\n") else line
-                        if line.endswith("\r"):
-                            line = line[:-1]
-                        if line == "":
-                            continue
-                        fields = _split_fields(line)
-                        if header is None:
-                            header = fields
-                            continue
-                        line_no += 1
-                        yield name, line_no, dict(zip(header, fields))
-            except (zipfile.BadZipFile, OSError, EOFError):
-                continue
+            with io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", errors="replace",
+                                  newline="\n") as text:
+                for line in text:
+                    line = line[:-1] if line.endswith("\n") else line
+                    if line.endswith("\r"):
+                        line = line[:-1]
+                    if line == "":
+                        continue
+                    fields = _split_fields(line)
+                    if header is None:
+                        header = fields
+                        continue
+                    line_no += 1
+                    yield info.filename, line_no, dict(zip(header, fields))
 
 
 def _unzip_batches(batches: Iterator) -> Iterator:
@@ -153,6 +189,7 @@ def _unzip_batches(batches: Iterator) -> Iterator:
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
+    csv.field_size_limit(sys.maxsize)
     schema = to_arrow_schema(UNZIPPED_SCHEMA)
     buf = []
     for batch in batches:
@@ -174,7 +211,8 @@ def _unzip_batches(batches: Iterator) -> Iterator:
 def schedule_unzip(archives: DataFrame) -> DataFrame:
     """One row per archive row, text member and data line, as a field-name-to-value map.
 
-    Rows that are not readable ZIPs give no rows.  Each task unpacks the
+    Archives and members that cannot be read give no rows; ``damaged_members``
+    lists them.  Each task unpacks the
     archives of its partition one at a time, reads each member line by line
     (LF or CRLF endings; no member is held whole in memory) and emits
     bounded batches.
