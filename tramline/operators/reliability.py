@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.labels import route_mode
@@ -131,28 +131,27 @@ def weather_delay_regression(trip_updates: DataFrame, weather: DataFrame) -> Dat
         " 'corr_precipitation', rp, 'corr_temperature', rt) AS (term, coefficient)"), "n")
 
 
-def alert_delay_impact(trip_updates: DataFrame, alerts: DataFrame,
-                       bucket_s: int = 3600) -> DataFrame:
+def alert_delay_impact(trip_updates: DataFrame, alerts: DataFrame) -> DataFrame:
     """Delays on a route while an alert naming it is active, against other times.
 
-    Alert periods are interval-joined to arrivals on (route, time bucket): a
-    period is replicated into each bucket it spans, so the join stays an
-    equi-join and no arrival is compared with alerts of other routes or hours.
+    The periods of a route's alerts are first merged into separate intervals,
+    which are few however many alerts overlap or however long they last.  They
+    join the arrivals as one array per route, so every arrival is tested once.
     """
     periods = (alerts.where(F.col("route_id").isNotNull())
                .groupBy("entity_id", "route_id")
                .agg(F.min("feed_timestamp").alias("a_from"), F.max("feed_timestamp").alias("a_to")))
-    spans = periods.select("route_id", "a_from", "a_to", F.explode(F.sequence(
-        F.floor(F.col("a_from") / bucket_s), F.floor(F.col("a_to") / bucket_s))).alias("bucket"))
+    in_order = Window.partitionBy("route_id").orderBy("a_from", "a_to")
+    reached = F.max("a_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("a_from") > reached, F.lit(True)).cast("int")
+    intervals = (periods.withColumn("apart", apart).withColumn("run", F.sum("apart").over(
+                     in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                 .groupBy("route_id", "run").agg(F.min("a_from").alias("a_from"), F.max("a_to").alias("a_to"))
+                 .groupBy("route_id").agg(F.collect_list(F.struct("a_from", "a_to")).alias("active")))
     arrivals = (observed_arrivals(trip_updates).where(F.col("route_id").isNotNull())
-                .select("start_date", "trip_id", "stop_sequence", "route_id", "arrival_delay",
-                        "arrival_time", F.floor(F.col("arrival_time") / bucket_s).alias("bucket")))
-    key = ["start_date", "trip_id", "stop_sequence"]
-    hit = (arrivals.join(spans, ["route_id", "bucket"], "inner")
-           .where(F.col("arrival_time").between(F.col("a_from"), F.col("a_to")))
-           .select(*key).distinct().withColumn("under_alert", F.lit(True)))
-    labelled = (arrivals.join(hit, key, "left")
-                .withColumn("under_alert", F.coalesce("under_alert", F.lit(False))))
-    return (labelled.groupBy("route_id", "under_alert")
+                .select("route_id", "arrival_delay", "arrival_time"))
+    under_alert = F.exists("active", lambda x: F.col("arrival_time").between(x["a_from"], x["a_to"]))
+    return (arrivals.join(intervals, "route_id", "left")
+            .groupBy("route_id", F.coalesce(under_alert, F.lit(False)).alias("under_alert"))
             .agg((F.avg("arrival_delay") / 60.0).alias("avg_delay_min"),
                  F.count(F.lit(1)).alias("n")))
