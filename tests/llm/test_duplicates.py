@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tramline.llm import near_duplicates, vector_duplicates
+from tramline.llm import near_duplicates, repeated_text, vector_duplicates
 from tramline.llm.near_duplicates import near_duplicate_groups
 from tramline.llm.repeated_text import document_repeats
 from tramline.llm.suffix_array import repeated_windows, suffix_order
@@ -90,6 +91,14 @@ def test_repeated_windows_match_counting():
             [seen[t[i:i + width]] > 1 for i in range(len(t) - width + 1)] for t in texts]
 
 
+def test_crowded_sections_give_the_same_stretches(documents, monkeypatch):
+    texts = [t.encode() for _, t in documents if t and len(t) >= 400]
+    rows = pd.DataFrame({"gram": 1, "content": range(len(texts)), "bytes": texts})
+    want = repeated_text._repeated(rows)
+    monkeypatch.setattr(repeated_text, "LOT_BYTES", 1000)
+    assert len(want) and repeated_text._repeated(rows).equals(want)
+
+
 def test_repeated_text_matches_counting(spark, documents, tmp_path):
     spark.createDataFrame(documents, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     raw = {i: (t or "").encode() for i, t in documents}

@@ -24,6 +24,8 @@ WIDTH = 400
 GRAM = 100
 #: Longer texts are read in parts of at most so many bytes; a position fits in the low bits of a hash.
 PART = 1 << 19
+#: Bytes of sections that one suffix array covers, about.
+LOT_BYTES = 1_000_000
 MASK = np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -90,15 +92,38 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                columns=["gram", "content", "bytes"])
 
 
+def _repeated_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """What ``repeated_windows`` returns, from 64-bit hashes of all windows."""
+    values, powers, inverse = _powers()
+    hashes = []
+    for text in texts:
+        sums = np.append(np.zeros(1, np.uint64), np.cumsum(values[np.frombuffer(text, np.uint8)] * powers[:len(text)]))
+        hashes.append((sums[WIDTH:] - sums[:-WIDTH]) * inverse[:len(text) - WIDTH + 1])
+    _, where, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    return np.split(counts[where] > 1, np.cumsum([len(h) for h in hashes])[:-1])
+
+
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Stretches of each section that repeated windows cover, as offsets."""
+    """Stretches of each section that repeated windows cover, as offsets.
+
+    Sections are sorted in lots that keep those of one minimizer together.  Where
+    these alone are too many for a suffix array in memory, as around a passage
+    that very many documents share, hashes of the windows decide.
+    """
+    rows = rows.sort_values("gram", ignore_index=True)
+    sizes = rows["bytes"].map(len)
+    crowded = sizes.groupby(rows["gram"]).transform("sum") > LOT_BYTES
+    lot = (sizes.cumsum() // LOT_BYTES).groupby(rows["gram"]).transform("first")
     out = []
-    for gram, content, hit in zip(rows["gram"], rows["content"], repeated_windows(rows["bytes"].tolist(), WIDTH)):
-        starts = np.flatnonzero(hit)
-        if len(starts):
-            breaks = np.flatnonzero(np.diff(starts) > WIDTH)
-            out += [(gram, content, a, b + WIDTH) for a, b in
-                    zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
+    for (large, _), part in rows.groupby([crowded, lot.where(~crowded, rows["gram"])]):
+        texts = part["bytes"].tolist()
+        for gram, content, hit in zip(part["gram"], part["content"],
+                                      _repeated_hashes(texts) if large else repeated_windows(texts, WIDTH)):
+            starts = np.flatnonzero(hit)
+            if len(starts):
+                breaks = np.flatnonzero(np.diff(starts) > WIDTH)
+                out += [(gram, content, a, b + WIDTH) for a, b in
+                        zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
     return pd.DataFrame(out, columns=["gram", "content", "low", "high"]).astype("int64")
 
 
