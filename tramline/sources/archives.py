@@ -33,27 +33,27 @@ ROWS_PER_BATCH = 5000
 SKIPPED_PREFIXES = ("__MACOSX/",)
 SKIPPED_SUFFIXES = (".DS_Store",)
 
-_DECISION_SCHEMA = ("source string, fetched_at timestamp, published string, content_md5 string,"
-                    " changed boolean, held_md5 string, held_from timestamp")
+# Instants cross into pandas as epoch microseconds, which no session time zone shifts.
+_DECISION_SCHEMA = ("source string, fetched_us long, published string, content_md5 string,"
+                    " changed boolean, held_md5 string, held_us long")
 
 
 def _decide(pdf: pd.DataFrame) -> pd.DataFrame:
     """Walk one source's fetches in time order, holding the last changed content."""
-    pdf = pdf.sort_values("fetched_at", kind="mergesort")
-    held_md5, held_from = None, None
-    changed, prev_md5, prev_from = [], [], []
-    for published, md5, fetched in zip(pdf["published"], pdf["content_md5"], pdf["fetched_at"]):
+    pdf = pdf.sort_values("fetched_us", kind="mergesort")
+    held_md5, held_us = None, None
+    changed, prev_md5, prev_us = [], [], []
+    for published, md5, fetched in zip(pdf["published"], pdf["content_md5"], pdf["fetched_us"]):
         prev_md5.append(held_md5)
-        prev_from.append(held_from)
+        prev_us.append(held_us)
         is_changed = held_md5 is None or published != held_md5
         changed.append(is_changed)
         if is_changed:
-            held_md5, held_from = md5, fetched
-    out = pdf[["source", "fetched_at", "published", "content_md5"]].copy()
+            held_md5, held_us = md5, fetched
+    out = pdf[["source", "fetched_us", "published", "content_md5"]].copy()
     out["changed"] = changed
     out["held_md5"] = prev_md5
-    out["held_from"] = pd.Series(prev_from, index=out.index, dtype="datetime64[us, UTC]") \
-        if prev_from else pd.Series([], dtype="datetime64[us, UTC]")
+    out["held_us"] = pd.array(prev_us, dtype="Int64")
     return out
 
 
@@ -66,10 +66,12 @@ def change_decisions(archives: DataFrame) -> DataFrame:
     small columns per fetch reach the per-source sequential walk, whose
     group is one source's fetch history.
     """
-    slim = archives.select("source", "fetched_at",
+    slim = archives.select("source", F.unix_micros("fetched_at").alias("fetched_us"),
                            checksum_token(F.col("published_md5")).alias("published"),
                            F.md5("content").alias("content_md5"))
-    return slim.groupBy("source").applyInPandas(_decide, _DECISION_SCHEMA)
+    return (slim.groupBy("source").applyInPandas(_decide, _DECISION_SCHEMA)
+            .select("source", F.timestamp_micros("fetched_us").alias("fetched_at"), "published", "content_md5",
+                    "changed", "held_md5", F.timestamp_micros("held_us").alias("held_from")))
 
 
 def schedule_change_detect(archives: DataFrame) -> DataFrame:

@@ -61,6 +61,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table this library wrote, under its declared schema (empty tables included)."""
-    return spark.read.schema(schema).parquet(path)
+def read_stored(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read a table this library wrote, or some of its folders, with exactly its declared columns.
+
+    Empty tables are included; folder levels that only tell batches apart are left out.
+    """
+    if not path:
+        return spark.createDataFrame([], schema)
+    paths = [path] if isinstance(path, str) else path
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)

@@ -9,6 +9,8 @@ fires every ``every`` (default one minute, the feeds' refresh period).
 
 from __future__ import annotations
 
+import itertools
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tramline.operators import flatten
-from tramline.plans.feeds import QUARANTINE
+from tramline.plans.feeds import QUARANTINE, quarantine_rows
 from tramline.plans.state import merge_arrivals, merge_vehicle_state
 from tramline.sources.feeds import decode_snapshots
+from tramline.sources.tables import table_path
 
 
 def _trigger(writer, once: bool, every: str):
@@ -91,47 +94,51 @@ def start_bunching_sessions(positions: DataFrame, out_path: str, checkpoint: str
 
 # ---------------------------------------------------------------- snapshot dedup
 
-DEDUP_WINDOW_S = 3600
-_DEDUP_OUT = "path string, feed_type string, fetched_at timestamp, content_md5 string"
-_DEDUP_STATE = "last_seen long"
+DEDUP_WINDOW_US = 3600 * 1_000_000
+_DEDUP_OUT = "path string, feed_type string, fetched_us long, content_md5 string"
+# Latest fetch already decided on, and the fetches still waiting as a JSON list of [time, path].
+_DEDUP_STATE = "decided_us long, waiting string"
 
 
 def _dedup_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a snapshot unless the same content was fetched for its feed within the hour before.
 
-    The state is the latest fetch time seen for this (feed, content); it
-    times out an hour after that fetch in event time, so state stays bounded.
+    Snapshots may arrive in any order, so each waits until the watermark has
+    passed its fetch; no earlier one can follow then, and those due are decided
+    in fetch order.  Copies fetched at the same instant share one fate.  A
+    group is forgotten an hour after its last fetch, so state stays bounded.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
+    decided, waiting = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
     for pdf in pdfs:
-        pdf = pdf.sort_values(["fetched_at", "path"], kind="mergesort")
-        keep = []
-        for t in pdf["fetched_at"]:
-            ts = int(pd.Timestamp(t).timestamp())
-            keep.append(last is None or ts - last > DEDUP_WINDOW_S)
-            last = ts if last is None else max(last, ts)
-        kept = pdf[keep]
-        if len(kept):
-            yield kept[["path", "feed_type", "fetched_at", "content_md5"]]
-    expiry_ms = (last + DEDUP_WINDOW_S) * 1000 + 1
-    if expiry_ms <= state.getCurrentWatermarkMs():
+        waiting += [[int(us), path] for us, path in zip(pdf["fetched_us"], pdf["path"])]
+    waiting.sort(key=lambda fetch: fetch[0])
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    due = [fetch for fetch in waiting if fetch[0] <= watermark_us]
+    waiting = waiting[len(due):]
+    kept = []
+    for us, fetches in itertools.groupby(due, key=lambda fetch: fetch[0]):
+        if decided is None or us - decided > DEDUP_WINDOW_US:
+            kept += [(path, key[0], us, key[1]) for _, path in fetches]
+        decided = us
+    next_us = waiting[0][0] if waiting else decided + DEDUP_WINDOW_US
+    if waiting or next_us > watermark_us:
+        state.update((decided, json.dumps(waiting)))
+        state.setTimeoutTimestamp(next_us // 1000 + 1)
+    elif state.exists:
         state.remove()
-        return
-    state.update((last,))
-    state.setTimeoutTimestamp(expiry_ms)
+    if kept:
+        yield pd.DataFrame(kept, columns=["path", "feed_type", "fetched_us", "content_md5"])
 
 
 def snapshot_dedup_stream(snapshots: DataFrame) -> DataFrame:
     """Streaming deduplication of landed snapshots within one hour of event time."""
     keyed = (snapshots.withWatermark("fetched_at", "1 hour")
-             .select("path", "feed_type", "fetched_at", F.md5("content").alias("content_md5"),
-                     F.sha2("content", 256).alias("content_sha")))
+             .select("path", "feed_type", "fetched_at", F.unix_micros("fetched_at").alias("fetched_us"),
+                     F.md5("content").alias("content_md5"), F.sha2("content", 256).alias("content_sha")))
     return (keyed.groupBy("feed_type", "content_md5", "content_sha")
             .applyInPandasWithState(_dedup_group, _DEDUP_OUT, _DEDUP_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                                    GroupStateTimeout.EventTimeTimeout)
+            .select("path", "feed_type", F.timestamp_micros("fetched_us").alias("fetched_at"), "content_md5"))
 
 
 def start_snapshot_dedup(snapshots: DataFrame, out_path: str, checkpoint: str,
@@ -173,21 +180,25 @@ def start_vehicle_state_stream(positions: DataFrame, state_path: str, checkpoint
 INGEST_LOG = "ingest_log"
 
 
+def _replace_batch(rows: DataFrame, batch_id: int, partitions: list[str], path: str) -> None:
+    """Write a micro-batch into its own folders under the table's partitions, replacing an earlier try."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
+
+
 def _ingest_batch(feed: str, warehouse: str):
     table = flatten.FEED_TABLE[feed]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_snapshots(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            part = f"batch_id={batch_id}"
-            rows = flatten.FLATTENERS[feed](decoded)
-            rows.write.mode("overwrite").partitionBy("ingest_date").parquet(
-                f"{warehouse}/{table}/{part}")
-            (flatten.quarantined(decoded).write.mode("overwrite")
-             .parquet(f"{warehouse}/{QUARANTINE}/feed_type_={feed}/{part}"))
-            (flatten.ingest_row_counts(decoded)
-             .select("path", "feed_type", F.col("row_count").alias("rows_written"))
-             .write.mode("overwrite").parquet(f"{warehouse}/{INGEST_LOG}/feed_type_={feed}/{part}"))
+            _replace_batch(flatten.FLATTENERS[feed](decoded), batch_id, ["ingest_date"],
+                           table_path(warehouse, table))
+            _replace_batch(quarantine_rows(decoded), batch_id, ["ingest_date", "feed_type"],
+                           table_path(warehouse, QUARANTINE))
+            _replace_batch(flatten.ingest_row_counts(decoded)
+                           .select("path", "feed_type", F.col("row_count").alias("rows_written")),
+                           batch_id, ["feed_type"], table_path(warehouse, INGEST_LOG))
         finally:
             decoded.unpersist()
     return run
@@ -199,9 +210,11 @@ def start_feed_ingest(snapshots: DataFrame, warehouse: str, checkpoint_root: str
     """One independent ingestion query per feed type, so a failing feed stops no other.
 
     Each micro-batch is decoded once and written under its own
-    ``batch_id=<n>`` folder with overwrite, so a batch replayed after a
-    restart replaces its own output instead of adding to it: the stored
-    tables gain every snapshot exactly once.  No watermark and no
+    ``ingest_date=<day>/batch_id=<n>`` folders with overwrite, so a batch
+    replayed after a restart replaces its own output instead of adding to it:
+    the stored tables gain every snapshot exactly once.  The tables lie where
+    ``read_table`` finds them, so analyses run on the warehouse as on any data
+    folder; ``read_stored`` leaves the batch column out.  No watermark and no
     deduplication: a snapshot landed twice is ingested twice.
     """
     queries = {}
