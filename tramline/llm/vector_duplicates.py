@@ -21,7 +21,7 @@ from tramline.plans.storage import checkpoint_root
 from tramline.sources.tables import read_table
 
 BLOCKS = 4
-#: Vectors that one side of a comparison task holds.
+#: Vectors at home in a cell that one comparison task holds; it holds four times as many visitors.
 TASK_ROWS = 2000
 
 
@@ -118,23 +118,28 @@ def similar_vectors(vectors: DataFrame, spark: SparkSession, similarity: float =
     checkpoint_root(spark)
     vector = F.col("embedding")
     good = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    valid = vectors.where(good).select("vec_id", F.transform(vector, lambda x: x + 0).alias("embedding"))
+    element = vectors.schema["embedding"].dataType.elementType
+    valid = vectors.where(good).select("vec_id", F.transform(vector, lambda x: x + F.lit(0).cast(element)).alias("embedding"))
     equal = (valid.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
              .checkpoint())
     axes = max(1, math.ceil(math.log(max(1, equal.count() / TASK_ROWS), 3)))
-    cells = equal.mapInPandas(_placed(similarity, axes), "cell string, home boolean, rep long, copies long, embedding array<double>")
-    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.ceil(F.count(F.lit(1)) / TASK_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    placed = (cells.join(sizes.where("rows > 1"), "cell").withColumn("part", part)
-              .withColumn("pair", F.explode(F.array_distinct(F.concat(
-                  F.when(F.col("home"), F.transform(every, lambda o: F.struct(F.col("part").alias("a"), o.alias("b"))))
-                  .otherwise(F.expr("array()").cast("array<struct<a:int,b:int>>")),
-                  F.transform(every, lambda o: F.struct(o.alias("a"), F.col("part").alias("b")))))))
+    cells = equal.mapInPandas(_placed(similarity, axes), "cell string, home boolean, rep long, copies long, embedding "
+                               + valid.schema["embedding"].dataType.simpleString())
+    sizes = (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.count_if("home").alias("homes"))
+             .where("rows > 1 AND homes > 0")
+             .select("cell", F.ceil(F.col("homes") / TASK_ROWS).cast("int").alias("home_parts"),
+                     F.ceil(F.col("rows") / (4 * TASK_ROWS)).cast("int").alias("visit_parts")))
+    part = lambda parts: F.pmod(F.xxhash64("rep"), F.col(parts)).cast("int")
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    as_home = F.transform(every("visit_parts"), lambda o: pair(F.col("home_part"), o))
+    as_visitor = F.transform(every("home_parts"), lambda o: pair(o, F.col("visit_part")))
+    placed = (cells.join(sizes, "cell")
+              .withColumns({"home_part": part("home_parts"), "visit_part": part("visit_parts")})
+              .withColumn("pair", F.explode(F.when(F.col("home"), F.array_union(as_home, as_visitor)).otherwise(as_visitor)))
               .select("cell", "pair", "rep", "copies", "embedding",
-                      (F.col("home") & (F.col("pair.a") == F.col("part"))).alias("at_home"),
-                      (F.col("pair.b") == F.col("part")).alias("visits")))
+                      (F.col("home") & (F.col("pair.a") == F.col("home_part"))).alias("at_home"),
+                      (F.col("pair.b") == F.col("visit_part")).alias("visits")))
     links = placed.groupBy("cell", "pair").applyInPandas(_linked(similarity), "src long, dst long, links long").checkpoint()
     groups = connected_components(links.select("src", "dst"), spark)
     counts = links.groupBy(F.col("src").alias("rep")).agg(F.sum("links").alias("links"))
