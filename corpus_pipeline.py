@@ -26,8 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest key, of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, spark)
+    """Keep one document, the one with the smallest key, of every group whose shingles overlap by 80% or more."""
+    groups = near_duplicate_groups(docs, spark, percent=80)
     repeated = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_repeated"))
     return docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_anti")
 

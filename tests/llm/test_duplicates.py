@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from tramline.llm import near_duplicates, repeated_text, vector_duplicates
 from tramline.llm.near_duplicates import near_duplicate_groups
 from tramline.llm.repeated_text import document_repeats
@@ -74,6 +75,14 @@ def test_near_duplicates_match_brute_force(spark, documents, monkeypatch, block_
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 shingles the others share 82 and 78.
+    docs = [(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(words[-82:]))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(spark, frame, "").collect()) == [1, 3]
+
+
 def test_suffix_order_matches_sorting():
     rng = random.Random(5)
     for _ in range(1500):
