@@ -22,6 +22,12 @@ from tramline.llm.automaton import compile_all, parse, reverse
 from tramline.sources.tables import read_table
 
 WORDS = string.ascii_letters + string.digits
+#: What follows the first line of a private key: all up to its last line, or without one the base64 text,
+#: whose pieces are long but for the last, which then ends its line.
+KEY_BODY = (r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+            r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*"
+            r"(?:(?:(?:\\[nr]|[^A-Za-z0-9+/=])*+[A-Za-z0-9+/]{20,}+=*)++"
+            r"(?:(?:\\[nr]|\s)+[A-Za-z0-9+/]++=*+(?=\\[nr]|[^\S\n]*(?:\n|\Z)))?)?")
 
 
 @dataclass(frozen=True)
@@ -30,7 +36,8 @@ class Rule:
 
     Matches of one kind are taken from the left and do not overlap; those with
     fewer than ``least`` characters are dropped afterwards.  ``value_only`` counts
-    only the characters from the last one of the opening on.
+    only the characters from the last one of the opening on.  ``body`` is a regular
+    expression for what follows the opening where characters alone do not tell.
     """
 
     kind: str
@@ -39,6 +46,7 @@ class Rule:
     least: int
     value_only: bool = False
     ignore_case: bool = False
+    body: str = ""
 
 
 BASE_RULES = (
@@ -52,7 +60,7 @@ MORE_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]", WORDS, 40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9]", WORDS + "-", 20),
     Rule("jwt", "eyJ[A-Za-z0-9_\\-]+\\.eyJ[A-Za-z0-9_\\-]", WORDS + "_-.", 40),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "", 30),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "", 27, body=KEY_BODY),
 )
 
 Span = tuple[str, int, int]
@@ -71,7 +79,7 @@ class SecretScanner:
         for row, targets in zip(self.rows, combined.rows):
             row[:-1] = [self.rows[t] for t in targets]
         self.backwards = [compile_all([reverse(node)], anywhere=False) for node in openings]
-        self.runs = [re.compile(f"[{re.escape(r.run)}]*" if r.run else "") for r in rules]
+        self.runs = [re.compile(f"[{re.escape(r.run)}]*" if r.run else r.body) for r in rules]
 
     def _start(self, rule: int, text: bytes, end: int) -> int:
         """The leftmost start of an opening that ends at ``end``."""
