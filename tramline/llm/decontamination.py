@@ -3,7 +3,8 @@
 The test items form an inverted index of word pairs with BM25 weights.  Every
 passage of every document queries it by block-max WAND, which skips items and
 whole blocks that cannot reach the threshold.  Each item found is then checked
-for how much of its question and of its answer the passage repeats.
+for how much of its question and of its answer the passage repeats.  Items of
+a few words have too few pairs for that and are looked for as they stand.
 """
 
 from __future__ import annotations
@@ -23,11 +24,60 @@ from pyspark.sql import functions as F
 from tramline.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
+#: Scripts that put no blanks between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+#: Words, single characters of such scripts, and signs.
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
 K1, B = 1.2, 0.75
 BLOCK = 64
 Pair = tuple[str, str]
 
 
+class ShortItems:
+    """Test items of a few words, found where a text repeats all their words and signs, in any case and spacing.
+
+    A question with its answer, or a sentence as long as ``min_words`` words, two
+    characters of an unspaced script counting as one, is found anywhere.  Ordinary
+    sentences hold shorter phrases, so these must stand between signs or line ends,
+    and single words or mere signs on a line of their own.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], min_words: int):
+        self.tree: dict = {}
+        for item, text in items:
+            tokens, lines = TOKEN.findall(text.lower()), text.strip().split("\n", 1)
+            words = sum(0.5 if re.match(f"[{UNSPACED}]", t) else 1 for t in tokens if WORD.match(t))
+            node = self.tree
+            for token in tokens:
+                node = node.setdefault(token, {})
+            if tokens:
+                anywhere = words >= min_words or len(lines) > 1 and all(map(WORD.search, lines))
+                node.setdefault(None, []).append((item, anywhere, words >= 2))
+
+    def find(self, text: str) -> set[int]:
+        """Items that the text repeats."""
+        if not self.tree:
+            return set()
+        text = text.lower()
+        spans = [m.span() for m in TOKEN.finditer(text)]
+        tokens = [text[a:b] for a, b in spans]
+
+        def apart(k: int, signs: bool) -> bool:
+            """Whether a line or the text ends between tokens k - 1 and k, or else, with ``signs``, one of them is a sign."""
+            return (k in (0, len(tokens)) or "\n" in text[spans[k - 1][1]:spans[k][0]]
+                    or signs and not (WORD.match(tokens[k - 1]) and WORD.match(tokens[k])))
+
+        found = set()
+        for i, token in enumerate(tokens):
+            node, k = self.tree.get(token), i + 1
+            while node is not None:
+                for item, anywhere, signs in node.get(None, ()):
+                    if anywhere or apart(i, signs) and apart(k, signs):
+                        found.add(item)
+                node, k = node.get(tokens[k]) if k < len(tokens) else None, k + 1
+        return found
+
+
 @dataclass
 class Postings:
     """Items that hold a term, in order, with their weights and the largest weight per block."""
@@ -44,17 +94,22 @@ class ItemIndex:
     Weights are divided by what an item scores against itself, so a passage's
     score is the share of the item that it repeats, rare pairs counting most.
     An item's first line is its question and the rest its answer.  Items of
-    fewer than ``min_words`` words are left out: ordinary text repeats them.
+    fewer than ``min_words`` words follow after the others, as ``short`` ones.
     """
 
     def __init__(self, items: list[tuple[int, str | None]], min_words: int = 5):
         self.ids, self.words, self.question = [], [], []
+        short = []
         for item, text in sorted((i, t) for i, t in items if i is not None and t):
             words = WORD.findall(text.lower())
             if len(words) >= min_words:
                 self.ids.append(item)
                 self.words.append(words)
                 self.question.append(len(WORD.findall(text.strip().split("\n", 1)[0])) or len(words))
+            else:
+                short.append((item, text))
+        self.short = ShortItems([(len(self.ids) + k, text) for k, (_, text) in enumerate(short)], min_words)
+        self.ids += [item for item, _ in short]
         self.longest = max(map(len, self.words), default=0)
         counts = [Counter(zip(w, w[1:])) for w in self.words]
         holders = Counter(pair for c in counts for pair in c)
@@ -134,7 +189,7 @@ class ItemIndex:
         passages = defaultdict(set)
         for i, pair in hits:
             passages[i // step].add(pair)
-        found: dict[int, tuple[float, float, float]] = {}
+        found: dict[int, tuple[float, float, float]] = dict.fromkeys(self.short.find(text or ""), (1.0, 1.0, 1.0))
         for k in sorted(passages.keys() | {k - 1 for k in passages}):
             pairs = passages.get(k, set()) | passages.get(k + 1, set())
             if sum(known[p].most for p in pairs) < threshold:
