@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from tramline.llm import near_duplicates, repeated_text, vector_duplicates
@@ -108,6 +109,24 @@ def test_crowded_sections_give_the_same_stretches(documents, monkeypatch):
     assert len(want) and repeated_text._repeated(rows).equals(want)
 
 
+def test_no_task_compares_a_crowd_of_sections(spark, documents, monkeypatch):
+    frame = spark.createDataFrame(documents, "doc_id long, text string")
+
+    def spans():
+        rows = repeated_text.repeated_spans(frame, spark).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("s"))
+        return {r["doc_id"]: repeated_text.merged(r["s"]) for r in rows.collect()}
+
+    want, compare = spans(), repeated_text._repeated
+
+    def compare_few(rows):
+        assert rows["bytes"].map(len).groupby(rows["gram"]).sum().max() <= 3000
+        return compare(rows)
+
+    monkeypatch.setattr(repeated_text, "CROWD_BYTES", 3000, raising=False)
+    monkeypatch.setattr(repeated_text, "_repeated", compare_few)
+    assert want and spans() == want
+
+
 def test_repeated_text_matches_counting(spark, documents, tmp_path):
     spark.createDataFrame(documents, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     raw = {i: (t or "").encode() for i, t in documents}

@@ -26,6 +26,8 @@ GRAM = 100
 PART = 1 << 19
 #: Bytes of sections that one suffix array covers, about.
 LOT_BYTES = 1_000_000
+#: Bytes of sections of one minimizer that one task takes; the windows of more are counted by all tasks together.
+CROWD_BYTES = 8_000_000
 MASK = np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -92,13 +94,44 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                columns=["gram", "content", "bytes"])
 
 
+def _window_hashes(text: bytes) -> np.ndarray:
+    values, powers, inverse = _powers()
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(values[np.frombuffer(text, np.uint8)] * powers[:len(text)]))
+    return (sums[WIDTH:] - sums[:-WIDTH]) * inverse[:len(text) - WIDTH + 1]
+
+
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash and place of every window of the wanted sections."""
+    for part in _cut_out(batches):
+        for gram, content, text in part.itertuples(index=False):
+            hashes = _window_hashes(text).view(np.int64)
+            yield pd.DataFrame({"gram": gram, "content": content, "at": np.arange(len(hashes)), "hash": hashes})
+
+
+def _stretches(hit: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches that the windows marked in ``hit`` cover."""
+    starts = np.flatnonzero(hit)
+    if not len(starts):
+        return []
+    breaks = np.flatnonzero(np.diff(starts) > WIDTH)
+    return [(a, b + WIDTH) for a, b in zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
+
+
+def _without_singles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches of sections of ``size`` bytes whose windows repeat but for those at ``singles``."""
+    for batch in batches:
+        out = []
+        for gram, content, size, singles in batch[["gram", "content", "size", "singles"]].itertuples(index=False):
+            hit = np.ones(size - WIDTH + 1, bool)
+            if singles is not None:
+                hit[np.asarray(singles, np.int64)] = False
+            out += [(gram, content, a, b) for a, b in _stretches(hit)]
+        yield pd.DataFrame(out, columns=["gram", "content", "low", "high"]).astype("int64")
+
+
 def _repeated_hashes(texts: list[bytes]) -> list[np.ndarray]:
     """What ``repeated_windows`` returns, from 64-bit hashes of all windows."""
-    values, powers, inverse = _powers()
-    hashes = []
-    for text in texts:
-        sums = np.append(np.zeros(1, np.uint64), np.cumsum(values[np.frombuffer(text, np.uint8)] * powers[:len(text)]))
-        hashes.append((sums[WIDTH:] - sums[:-WIDTH]) * inverse[:len(text) - WIDTH + 1])
+    hashes = [_window_hashes(text) for text in texts]
     _, where, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     return np.split(counts[where] > 1, np.cumsum([len(h) for h in hashes])[:-1])
 
@@ -119,11 +152,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
         texts = part["bytes"].tolist()
         for gram, content, hit in zip(part["gram"], part["content"],
                                       _repeated_hashes(texts) if large else repeated_windows(texts, WIDTH)):
-            starts = np.flatnonzero(hit)
-            if len(starts):
-                breaks = np.flatnonzero(np.diff(starts) > WIDTH)
-                out += [(gram, content, a, b + WIDTH) for a, b in
-                        zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
+            out += [(gram, content, a, b) for a, b in _stretches(hit)]
     return pd.DataFrame(out, columns=["gram", "content", "low", "high"]).astype("int64")
 
 
@@ -139,22 +168,38 @@ def repeated_spans(documents: DataFrame, spark: SparkSession, task_sections: int
 
     Spans may overlap.  Sections that only occur in one form are settled by
     counting; the texts of the others are fetched once per form and compared.
+    Where the forms of one minimizer are too many for a task, Spark counts the
+    hashes of their windows, and those that occur once are taken out.
     """
     sections = _written(documents.select("doc_id", "text").mapInPandas(
         _sections, "doc_id long, gram long, content long, start int, end int"), spark)
     forms = (sections.groupBy("gram", "content")
              .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("first")))
-    grams = (forms.groupBy("gram").agg(F.count(F.lit(1)).alias("forms"), F.sum("copies").alias("all"))
+    grams = (forms.groupBy("gram").agg(F.count(F.lit(1)).alias("forms"), F.sum("copies").alias("all"),
+                                      F.sum(F.col("first.end") - F.col("first.start")).alias("bytes"))
              .where("all > 1"))
     known = _written(forms.join(grams, "gram").drop("all"), spark)
-    wanted = (known.where("forms > 1").select(F.col("first.doc_id").alias("doc_id"),
-                                              F.struct("gram", "content", "first.start", "first.end").alias("w"))
-              .groupBy("doc_id").agg(F.collect_list("w").alias("wanted")))
-    tasks = 1 + known.where("forms > 1").count() // task_sections
-    single = (documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
-              .mapInPandas(_cut_out, "gram long, content long, bytes binary")
+    several = known.where("forms > 1")
+    few, crowded = several.where(F.col("bytes") <= CROWD_BYTES), several.where(F.col("bytes") > CROWD_BYTES)
+
+    def texts(forms: DataFrame) -> DataFrame:
+        wanted = (forms.select(F.col("first.doc_id").alias("doc_id"),
+                               F.struct("gram", "content", "first.start", "first.end").alias("w"))
+                  .groupBy("doc_id").agg(F.collect_list("w").alias("wanted")))
+        return documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
+
+    tasks = 1 + few.count() // task_sections
+    single = (texts(few).mapInPandas(_cut_out, "gram long, content long, bytes binary")
               .groupBy(F.pmod(F.xxhash64("gram"), F.lit(tasks))).applyInPandas(
                   _repeated, "gram long, content long, low long, high long"))
+    if not crowded.isEmpty():
+        singles = (texts(crowded).mapInPandas(_windows, "gram long, content long, at int, hash long")
+                   .groupBy("gram", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("content"), F.min("at").alias("at"))
+                   .where("n = 1").groupBy("gram", "content").agg(F.collect_list("at").alias("singles")))
+        single = single.unionByName(
+            crowded.select("gram", "content", (F.col("first.end") - F.col("first.start")).alias("size"))
+            .join(singles, ["gram", "content"], "left")
+            .mapInPandas(_without_singles, "gram long, content long, low long, high long"))
     whole = known.where("copies > 1").select("gram", "content", F.lit(0).cast("long").alias("low"),
                                              (F.col("first.end") - F.col("first.start")).cast("long").alias("high"))
     return (sections.join(whole.unionByName(single), ["gram", "content"])
