@@ -221,3 +221,52 @@ def schedule_unzip(archives: DataFrame) -> DataFrame:
     """
     return (archives.select("source", "fetched_at", "content")
             .mapInArrow(_unzip_batches, UNZIPPED_SCHEMA))
+
+
+def _readable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = []
+        for source, fetched, content in zip(batch["source"], batch["fetched_us"], batch["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
+                    found += [(source, fetched, info.filename) for info, error in _text_members(zf) if not error]
+            except Exception:
+                continue  # an archive that does not open has no readable member; damaged_members gives the reason
+        yield pd.DataFrame(found, columns=["source", "fetched_us", "member"])
+
+
+def readable_members(archives: DataFrame) -> DataFrame:
+    """(source, fetched_at, member) for every text member that can be read, also those without records."""
+    return (archives.select("source", F.unix_micros("fetched_at").alias("fetched_us"), "content")
+            .mapInPandas(_readable, "source string, fetched_us long, member string")
+            .select("source", F.timestamp_micros("fetched_us").alias("fetched_at"), "member"))
+
+
+def version_changes(archives: DataFrame) -> DataFrame:
+    """Records that each changed archive adds to or removes from the one held before it, per source.
+
+    Records are compared as bags of field-name-to-value maps per member, whatever
+    the order of lines and fields.  One row per record whose number of copies
+    differs: ``copies`` more in the new archive (``added``) or in the old one
+    (``removed``).  A pair is left out if either archive cannot be read in full.
+
+    Every archive is unpacked once: its records count as new for its own change
+    and as old for the next one.
+    """
+    decisions = change_decisions(archives).where("changed").select("source", "fetched_at", "held_from")
+    changed = archives.dropDuplicates(["source", "fetched_at"]).join(decisions, ["source", "fetched_at"], "left_semi")
+    broken = damaged_members(changed).select("source", F.col("fetched_at").alias("broken_at")).distinct()
+    pairs = decisions.where("held_from IS NOT NULL").distinct()
+    for end in ("fetched_at", "held_from"):
+        bad = broken.withColumnRenamed("source", "_source")
+        pairs = pairs.join(bad, (F.col("source") == F.col("_source")) & (F.col(end) == F.col("broken_at")), "left_anti")
+    uses = (pairs.select("source", "fetched_at", F.col("fetched_at").alias("changed_at"), F.lit(1).alias("sign"))
+            .unionByName(pairs.select("source", F.col("held_from").alias("fetched_at"),
+                                      F.col("fetched_at").alias("changed_at"), F.lit(-1).alias("sign"))))
+    records = schedule_unzip(changed).select("source", "fetched_at", "member",
+                                             F.array_sort(F.map_entries("record")).alias("fields"))
+    return (records.join(uses, ["source", "fetched_at"])
+            .groupBy("source", "changed_at", "member", "fields").agg(F.sum("sign").alias("more"))
+            .where("more != 0")
+            .select("source", "changed_at", "member", F.when(F.col("more") > 0, "added").otherwise("removed").alias("change"),
+                    F.abs("more").alias("copies"), F.map_from_entries("fields").alias("record")))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tramline.operators import flatten
 from tramline.plans.feeds import QUARANTINE, quarantine_rows
 from tramline.plans.state import merge_arrivals, merge_vehicle_state
-from tramline.sources.feeds import decode_snapshots
+from tramline.plans.storage import path_exists
+from tramline.sources.feeds import decode_snapshots, landed_snapshots
 from tramline.sources.tables import table_path
 
 
@@ -225,3 +226,18 @@ def start_feed_ingest(snapshots: DataFrame, warehouse: str, checkpoint_root: str
              .queryName(f"ingest_{feed}"))
         queries[feed] = _trigger(w, once, every).start()
     return queries
+
+
+def start_landed_ingest(spark: SparkSession, landing_dir: str, warehouse: str, checkpoint_root: str,
+                        once: bool = False, every: str = "60 seconds") -> dict[str, StreamingQuery]:
+    """Ingest snapshot files as they land, each exactly once, with one query per feed that has a folder.
+
+    Run with ``once`` after every batch of files, or left running: the stored
+    tables come out the same.  The checkpoints remember the files taken.
+    """
+    queries = {}
+    for feed in flatten.FLATTENERS:
+        if path_exists(spark, f"{landing_dir.rstrip('/')}/{feed}"):
+            files = landed_snapshots(spark, landing_dir, feed_type=feed, stream=True)
+            queries |= start_feed_ingest(files, warehouse, checkpoint_root, (feed,), once, every)
+    return queries
