@@ -6,10 +6,14 @@ tables it needs and returns the result as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tramline.operators import (arrivals, coverage, delays, quality, reliability, schedule,
-                                sequences, stops)
+from tramline.operators import (arrivals, coverage, delays, journeys, observed, quality, reliability,
+                                schedule, sequences, stops)
 from tramline.plans.storage import run_dir
 from tramline.sources.tables import read_table
 
@@ -201,3 +205,23 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.alert_periods(read_table(spark, data_dir, "service_alerts"))
+
+
+def arrival_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return observed.arrival_prediction_accuracy(read_table(spark, data_dir, "trip_updates"),
+                                                read_table(spark, data_dir, "vehicle_positions"))
+
+
+def missed_transfers(spark: SparkSession, data_dir: str, least_s: int = 120, most_s: int = 900) -> DataFrame:
+    places = journeys.stop_places(read_table(spark, data_dir, "gtfs_stops"), spark)
+    return journeys.missed_transfers(expanded_schedule(spark, data_dir), places,
+                                     read_table(spark, data_dir, "trip_updates"), least_s, most_s)
+
+
+def timetable_reach(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 3, 23), limit_s: int = 2700,
+                    start: dt.time = dt.time(8), tz: str = "Europe/Rome") -> DataFrame:
+    """Places within reach of each other by the timetable of ``day``, leaving at local time ``start``."""
+    places = journeys.stop_places(read_table(spark, data_dir, "gtfs_stops"), spark)
+    that_day = expanded_schedule(spark, data_dir, tz).where(F.col("service_date") == F.lit(day))
+    leaving = int(dt.datetime.combine(day, start, ZoneInfo(tz)).timestamp())
+    return journeys.timetable_reach(that_day, places, spark, leaving, limit_s)
