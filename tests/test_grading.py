@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tramline.operators import indicators, scorecard
 from tramline.operators.scorecard import metric_leaderboard, report_card
 
 
@@ -36,3 +37,16 @@ def test_quintiles_scale_with_fewer_regions(spark):
 def test_unknown_grading_is_refused(spark):
     with pytest.raises(ValueError):
         metric_leaderboard(metrics(spark, 3), "deciles")
+
+
+def test_regions_spelled_differently_in_each_table(spark):
+    municipal = [(f"{i}", "Lazio " if i else "LAZIO", "Centro", 2024, 10, 100.0, 70.0, 50.0, 5.0) for i in range(3)]
+    municipal = spark.createDataFrame(municipal, "municipality_code string, region string, area string, year int,"
+                                                 " population long, waste_total_t double, waste_sorted_t double,"
+                                                 " area_ha double, consumed_ha double")
+    readings = [(f"s{i}", "LAZIO", p, 20.0) for i in range(4) for p in ("no2", "PM10")]
+    readings = spark.createDataFrame(readings, "station_code string, region string, pollutant string, value double")
+    metrics = scorecard.regional_metrics(municipal, readings)
+    assert {tuple(r) for r in metrics.collect()} == {("waste", "LAZIO", 70.0), ("land", "LAZIO", 10.0), ("air", "LAZIO", 20.0)}
+    assert {(r.area, r.metric, r.regions) for r in indicators.area_comparison(metrics, municipal).collect()} == {
+        ("Centro", m, 1) for m in ("waste", "land", "air")}

@@ -1,6 +1,7 @@
 -- Metric means and waste-target misses per macro-area of regions.
 WITH m AS (SELECT DISTINCT * FROM municipal_stats),
-m_spell AS (SELECT lower(trim(region)) AS k, trim(region) AS sp, count(*) AS n FROM m GROUP BY 1, 2),
+m_spell AS (SELECT lower(trim(region)) AS k, trim(region) AS sp, count(*) AS n FROM (
+    SELECT region FROM m UNION ALL SELECT region FROM (SELECT DISTINCT * FROM air_readings)) GROUP BY 1, 2),
 m_names AS (
     SELECT k, sp AS canonical FROM (
         SELECT *, row_number() OVER (PARTITION BY k ORDER BY n DESC, sp) AS rn FROM m_spell)
@@ -14,13 +15,8 @@ wl AS (
            sum(area_ha) FILTER (WHERE consumed_ha IS NOT NULL AND area_ha IS NOT NULL) AS ar
     FROM mm WHERE year = 2024 GROUP BY region),
 a AS (SELECT DISTINCT * FROM air_readings),
-a_spell AS (SELECT lower(trim(region)) AS k, trim(region) AS sp, count(*) AS n FROM a GROUP BY 1, 2),
-a_names AS (
-    SELECT k, sp AS canonical FROM (
-        SELECT *, row_number() OVER (PARTITION BY k ORDER BY n DESC, sp) AS rn FROM a_spell)
-    WHERE rn = 1),
 aa AS (SELECT a.* REPLACE (n.canonical AS region, upper(a.pollutant) AS pollutant)
-       FROM a JOIN a_names n ON lower(trim(a.region)) = n.k),
+       FROM a JOIN m_names n ON lower(trim(a.region)) = n.k),
 st AS (
     SELECT region, station_code, pollutant, avg(CAST(value AS DECIMAL(18, 6))) AS v
     FROM aa WHERE value IS NOT NULL AND pollutant IN ('NO2', 'PM10') GROUP BY 1, 2, 3),

@@ -105,7 +105,8 @@ def region_areas(municipal: DataFrame) -> DataFrame:
 def area_comparison(metrics: DataFrame, municipal: DataFrame,
                     target: float = WASTE_TARGET) -> DataFrame:
     """Metric means and waste-target misses per macro-area."""
-    m = metrics.join(broadcast_if_small(region_areas(municipal)), "region", "inner")
+    areas = region_areas(municipal).select(region_key().alias("_key"), "area")
+    m = metrics.withColumn("_key", region_key()).join(broadcast_if_small(areas), "_key", "inner")
     missing = F.when(F.col("metric") == "waste",
                      F.count_if(F.col("value") < target))
     return (m.groupBy("area", "metric")
@@ -117,9 +118,10 @@ def rank_vs_population(card: DataFrame, municipal: DataFrame, year: int = 2024)
     """Spearman association between overall rank and population rank (largest is 1)."""
     pop = (normalise_regions(municipal).where(F.col("year") == year)
            .groupBy("region").agg(F.sum("population").alias("population"))
-           .where(F.col("population").isNotNull()))
-    both = (card.where(F.col("overall_rank").isNotNull()).select("region", "overall_rank")
-            .join(pop, "region", "inner"))
+           .where(F.col("population").isNotNull())
+           .select(region_key().alias("_key"), "population"))
+    both = (card.where(F.col("overall_rank").isNotNull()).select(region_key().alias("_key"), "overall_rank")
+            .join(pop, "_key", "inner"))
     by_pop = Window.orderBy(F.desc("population"))
     ties = Window.partitionBy("population")
     ranked = both.withColumn("pop_rank", F.rank().over(by_pop)

@@ -47,34 +47,38 @@ def region_key(col: str = "region") -> "F.Column":
     return F.lower(F.trim(F.col(col)))
 
 
-def canonical_region_names(df: DataFrame, col: str = "region") -> DataFrame:
-    """(``_key``, ``_canonical``): the most frequent trimmed spelling per case-blind name.
+def canonical_region_names(*tables: DataFrame, col: str = "region") -> DataFrame:
+    """(``_key``, ``_canonical``): the most frequent trimmed spelling per case-blind name, over all tables.
 
     Spellings are counted over distinct rows (identical repeats count once);
     ties go to the smallest spelling.
     """
-    spellings = (df.distinct()
-                 .groupBy(region_key(col).alias("_key"), F.trim(col).alias("_spelling"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    return (spellings.groupBy("_key")
+    spellings = None
+    for table in tables:
+        counts = (table.distinct().groupBy(region_key(col).alias("_key"), F.trim(col).alias("_spelling"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        spellings = counts if spellings is None else spellings.unionByName(counts)
+    return (spellings.groupBy("_key", "_spelling").agg(F.sum("_n").alias("_n")).groupBy("_key")
             .agg(F.min_by("_spelling", F.struct((-F.col("_n")).alias("n"), "_spelling"))
                  .alias("_canonical")))
 
 
-def normalise_regions(df: DataFrame, col: str = "region") -> DataFrame:
+def normalise_regions(df: DataFrame, names: DataFrame | None = None, col: str = "region") -> DataFrame:
     """Distinct rows of ``df`` with region names replaced by their canonical spelling.
 
-    The name table is one row per region and is joined back behind a size check.
+    ``names`` gives the spellings, by default those of ``df`` itself.  It is one
+    row per region and is joined back behind a size check.
     """
-    names = canonical_region_names(df, col)
+    if names is None:
+        names = canonical_region_names(df, col=col)
     return (df.distinct().withColumn("_key", region_key(col))
             .join(broadcast_if_small(names), "_key", "inner")
             .withColumn(col, F.col("_canonical")).drop("_key", "_canonical"))
 
 
-def waste_and_land(municipal: DataFrame, year: int = 2024) -> DataFrame:
+def waste_and_land(municipal: DataFrame, year: int = 2024, names: DataFrame | None = None) -> DataFrame:
     """Per region: sums behind the waste rate and land share of ``year``."""
-    rows = normalise_regions(municipal).where(F.col("year") == year)
+    rows = normalise_regions(municipal, names).where(F.col("year") == year)
     w_ok = F.col("waste_sorted_t").isNotNull() & F.col("waste_total_t").isNotNull()
     l_ok = F.col("consumed_ha").isNotNull() & F.col("area_ha").isNotNull()
     return rows.groupBy("region").agg(
@@ -84,9 +88,10 @@ def waste_and_land(municipal: DataFrame, year: int = 2024) -> DataFrame:
         F.sum(F.when(l_ok, F.col("area_ha"))).alias("area_ha"))
 
 
-def station_means(readings: DataFrame, pollutants: list[str] | None = None) -> DataFrame:
+def station_means(readings: DataFrame, pollutants: list[str] | None = None,
+                  names: DataFrame | None = None) -> DataFrame:
     """Mean valid value per (region, station, upper-cased pollutant), in decimal arithmetic."""
-    rows = normalise_regions(readings).where(F.col("value").isNotNull())
+    rows = normalise_regions(readings, names).where(F.col("value").isNotNull())
     rows = rows.withColumn("pollutant", F.upper("pollutant"))
     if pollutants:
         rows = rows.where(F.col("pollutant").isin(*pollutants))
@@ -107,15 +112,19 @@ def pollutant_means(readings: DataFrame) -> DataFrame:
 
 
 def regional_metrics(municipal: DataFrame, readings: DataFrame, year: int = 2024) -> DataFrame:
-    """Long table (metric, region, value) of the three scorecard metrics."""
-    wl = waste_and_land(municipal, year)
+    """Long table (metric, region, value) of the three scorecard metrics.
+
+    A region that the two tables spell differently is one region.
+    """
+    names = canonical_region_names(municipal, readings)
+    wl = waste_and_land(municipal, year, names)
     waste = wl.select(F.lit("waste").alias("metric"), "region",
                       F.round(F.try_divide(100 * F.col("sorted_t"), F.col("total_t")), 1)
                       .alias("value"))
     land = wl.select(F.lit("land").alias("metric"), "region",
                      F.round(F.try_divide(100 * F.col("consumed_ha"), F.col("area_ha")), 2)
                      .alias("value"))
-    st = station_means(readings, AIR_POLLUTANTS)
+    st = station_means(readings, AIR_POLLUTANTS, names)
     reg = (st.groupBy("region")
            .agg(F.avg(F.when(F.col("pollutant") == "NO2", F.col("station_mean"))).alias("no2"),
                 F.avg(F.when(F.col("pollutant") == "PM10", F.col("station_mean"))).alias("pm10")))
