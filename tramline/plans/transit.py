@@ -12,8 +12,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.operators import (arrivals, coverage, delays, journeys, observed, quality, reliability,
-                                schedule, sequences, stops)
+from tramline.operators import (arrivals, coverage, delays, forecast, journeys, observed, quality, reliability,
+                                schedule, sequences, shapes, stops)
 from tramline.plans.storage import run_dir
 from tramline.sources.tables import read_table
 
@@ -225,3 +225,13 @@ def timetable_reach(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2
     that_day = expanded_schedule(spark, data_dir, tz).where(F.col("service_date") == F.lit(day))
     leaving = int(dt.datetime.combine(day, start, ZoneInfo(tz)).timestamp())
     return journeys.timetable_reach(that_day, places, spark, leaving, limit_s)
+
+
+def route_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shapes.route_shape_distance(*(read_table(spark, data_dir, t) for t in
+                                         ("gtfs_shapes", "gtfs_trips", "gtfs_stop_times", "gtfs_stops")))
+
+
+def delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.delay_forecast(*(read_table(spark, data_dir, t) for t in
+                                     ("trip_updates", "gtfs_trips", "gtfs_stop_times")))
