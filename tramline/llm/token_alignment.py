@@ -252,22 +252,30 @@ def link_counts(links: DataFrame) -> DataFrame:
     return counts.join(highest, id_b == F.col("b")).select("link", "n", (F.col("n") == F.col("highest")).alias("best"))
 
 
-def link_support(spark: SparkSession, counts: DataFrame):
-    """Column function from a document's links to (n_best, count_sum), given the ``link_counts`` of a corpus.
+def with_support(aligned: DataFrame, spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Replace the links of every row by figures, given the ``link_counts`` of a corpus.
 
-    The table reaches every task, being bounded by the size of the vocabularies.
+    n_links counts a document's links, n_best those that are the most frequent of
+    their ``b`` id, and count_sum adds up the counts of all.  The table of counts
+    reaches every task, being bounded by the size of the vocabularies.
     """
     table = counts.orderBy("link").toPandas()
     shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("link", "n", "best")))
+    figures = ["n_links", "n_best", "count_sum"]
+    others = [f for f in aligned.schema if f.name != "links"]
 
-    @F.udf("n_best long, count_sum long", useArrow=True)
-    def support(links: dict[int, int]) -> tuple[int, int]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        at = np.searchsorted(known, np.fromiter(links.keys(), np.int64, len(links)))
-        times = np.fromiter(links.values(), np.int64, len(links))
-        return int(times[best[at]].sum()), int((times * n[at]).sum())
+        for batch in batches:
+            links = batch.column("links")
+            times, at = links.items.to_numpy().astype(np.int64), np.searchsorted(known, links.keys.to_numpy())
+            sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[links.offsets.to_numpy()])
+                    for x in (times, times * best[at], times * n[at])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *map(pa.array, sums)],
+                                             [*(f.name for f in others), *figures])
 
-    return support
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in others] + [f"{name} long" for name in figures]
+    return aligned.mapInArrow(weigh, ", ".join(columns))
 
 
 def default_vocabularies() -> tuple[str, str]:
@@ -288,8 +296,5 @@ def document_alignment(spark: SparkSession, data_dir: str, vocabularies: tuple[s
     (aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
      .drop("groups").write.parquet(path))
     stored = spark.read.parquet(path)
-    support = link_support(spark, link_counts(stored))
-    n_links = F.aggregate(F.map_values("links"), F.lit(0).cast("long"), lambda total, n: total + n)
-    return (stored.withColumn("s", support("links"))
-            .select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
-                    "s.n_best", "s.count_sum", "groups_sha256"))
+    return with_support(stored, spark, link_counts(stored)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
