@@ -23,6 +23,8 @@ from tramline.sources.tables import read_table
 BLOCKS = 4
 #: Vectors at home in a cell that one comparison task holds; it holds four times as many visitors.
 TASK_ROWS = 2000
+#: Rows that a task hands on at a time while it lists cells.
+LOT_ROWS = 8192
 
 
 def rotation(size: int) -> np.ndarray:
@@ -43,25 +45,32 @@ def block_edges(size: int) -> list[int]:
 
 
 def _placed(similarity: float, axes: int):
-    """Function that lists the grid cells, per block, in which a vector takes part."""
+    """Function that lists the grid cells, per block, in which a vector takes part.
+
+    Rows leave in lots of a few vectors, as each one takes part in many cells.
+    """
+    def cells_of(part: pd.DataFrame, size: int) -> list[tuple]:
+        turned, edges, out = unit_vectors(part["embedding"]) @ rotation(size), block_edges(size), []
+        for k, (a, b) in enumerate(zip(edges, edges[1:])):
+            reach = math.sqrt((2 - 2 * similarity) * (b - a) / size) + 1e-6
+            at = turned[:, a:a + min(axes, b - a)]
+            home = np.floor(at / (2 * reach)).astype(int)
+            low, high = (np.floor((at + d) / (2 * reach)).astype(int) for d in (-reach, reach))
+            for row, rep, copies, vector in zip(range(len(part)), part["rep"], part["copies"], part["embedding"]):
+                cells = [()]
+                for x, y in zip(low[row], high[row]):
+                    cells = [(*c, v) for c in cells for v in range(x, y + 1)]
+                mine = tuple(home[row])
+                out += [(f"{size}/{k}/" + ",".join(map(str, c)), c == mine, rep, copies, vector) for c in cells]
+        return out
+
     def place(batches):
+        lot = max(1, LOT_ROWS // (BLOCKS << axes))
         for batch in batches:
-            out = []
             for size, part in batch.groupby(batch["embedding"].map(len)):
-                turned = unit_vectors(part["embedding"]) @ rotation(size)
-                edges = block_edges(size)
-                for k, (a, b) in enumerate(zip(edges, edges[1:])):
-                    reach = math.sqrt((2 - 2 * similarity) * (b - a) / size) + 1e-6
-                    at = turned[:, a:a + min(axes, b - a)]
-                    home = np.floor(at / (2 * reach)).astype(int)
-                    low, high = (np.floor((at + d) / (2 * reach)).astype(int) for d in (-reach, reach))
-                    for row, rep, copies, vector in zip(range(len(part)), part["rep"], part["copies"], part["embedding"]):
-                        cells = [()]
-                        for x, y in zip(low[row], high[row]):
-                            cells = [(*c, v) for c in cells for v in range(x, y + 1)]
-                        mine = tuple(home[row])
-                        out += [(f"{size}/{k}/" + ",".join(map(str, c)), c == mine, rep, copies, vector) for c in cells]
-            yield pd.DataFrame(out, columns=["cell", "home", "rep", "copies", "embedding"])
+                for k in range(0, len(part), lot):
+                    yield pd.DataFrame(cells_of(part.iloc[k:k + lot], size),
+                                       columns=["cell", "home", "rep", "copies", "embedding"])
     return place
 
 
