@@ -102,10 +102,11 @@ def _linked(similarity: float):
         length = (here ** 2).sum(axis=1)
         for k in range(0, len(at_home), 100):
             some = at_home[k:k + 100]
-            gap = length[some, None] + length[visits] - 2 * here[some] @ here[visits].T
+            later = visits[np.searchsorted(visits, some[0], side="right"):]  # rows are in order of rep
+            gap = length[some, None] + length[later] - 2 * here[some] @ here[later].T
             i, j = np.nonzero(gap <= budgets[block] + 1e-5)
-            i, j = some[i], visits[j]
-            i, j = i[rep[i] < rep[j]], j[rep[i] < rep[j]]
+            i, j = some[i], later[j]
+            i, j = i[i < j], j[i < j]
             for c in range(0, len(i), 20_000):
                 a, b = i[c:c + 20_000], j[c:c + 20_000]
                 shares = np.add.reduceat((turned[a] - turned[b]) ** 2, edges[:-1], axis=1) <= budgets
