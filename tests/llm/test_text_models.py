@@ -57,7 +57,8 @@ def corpus(spark, tmp_path_factory):
             words = ["###" if k % 2 else w for k, w in enumerate(words)]
         docs.append((i, " ".join(words), lang, 1))
         labels.append((i, int(i % 7 != 0), int(i % 5 == 0)))
-    docs += [(1000, None, "xx", 1), (1001, "", None, None), (1002, "123 ... 456", "yy", 1), (1003, "a" * 50_000, None, 1)]
+    docs += [(1000, None, "xx", 1), (1001, "", None, None), (1002, "123 ... 456", "yy", 1), (1003, "a" * 50_000, None, 1),
+             (1004, "½ ² ①", "xx", 1)]
     labels += [(1000, None, None), (1001, 1, 0)]
     folder = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(docs, "doc_id long, text string, lang string, score int").write.parquet(f"{folder}/documents.parquet")
@@ -74,13 +75,13 @@ def test_held_out_labels_are_predicted(spark, corpus, job, label):
     assert len(rows) > 60
     assert sum(r["predicted"] == r[label] for r in rows) >= 0.97 * len(rows)
     scores = [r["score"] for r in result.collect()]
-    assert len(scores) == 404 and all(0 <= s <= 1 for s in scores)
+    assert len(scores) == 405 and all(0 <= s <= 1 for s in scores)
 
 
 def test_languages_are_predicted(spark, corpus):
     rows = {r["doc_id"]: r for r in document_languages(spark, corpus).collect()}
-    assert len(rows) == 404
-    assert [rows[i]["lang_pred"] for i in (1000, 1001, 1002)] == ["und"] * 3
+    assert len(rows) == 405
+    assert [rows[i]["lang_pred"] for i in (1000, 1001, 1002, 1004)] == ["und"] * 4
     assert all(rows[i]["lang_pred"] == ("xx" if i % 2 else "yy") for i in range(400))
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from tramline.sources.tables import read_table
 
 #: Runs of letters; longer ones are taken in parts, which keeps products of probabilities in range.
 WORD = re.compile(r"[^\W\d_]{1,32}")
+LETTER = regex.compile(r"\p{L}")  # Python's own pattern above also takes numerals such as ½
 START = "▁"
 LONGEST = 12
 UNKNOWN = "und"
@@ -94,7 +96,7 @@ class LanguageScorer:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without letters."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        if not self.model.languages or not LETTER.search(text or ""):
             return UNKNOWN, 0.0
         total = self.model.priors.copy()
         for k in range(0, len(words), 50_000):
