@@ -11,6 +11,7 @@ from tramline.plans import transit
 HOLDING = ("Sort", "SortAggregate", "HashAggregate", "ObjectHashAggregate", "Window")
 JOBS = [
     "alert_delay_impact",
+    "approx_delay_quantiles",
 ]
 
 
