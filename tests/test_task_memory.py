@@ -12,6 +12,7 @@ HOLDING = ("Sort", "SortAggregate", "HashAggregate", "ObjectHashAggregate", "Win
 JOBS = [
     "alert_delay_impact",
     "approx_delay_quantiles",
+    "bus_bunching",
 ]
 
 
