@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from tramline.operators.forecast import dated_delays
 from tramline.plans import transit
+from tramline.sources.tables import read_table
 
 HOLDING = ("Sort", "SortAggregate", "HashAggregate", "ObjectHashAggregate", "Window")
 JOBS = [
@@ -39,3 +41,8 @@ def held_by_readers(df) -> list[list[str]]:
 def test_readers_of_trip_updates_hold_no_rows(spark, data_root, name):
     found = held_by_readers(getattr(transit, name)(spark, f"{data_root}/sf0.001"))
     assert found and not any(found)
+
+
+def test_readers_hold_no_rows_for_the_forecast(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/sf0.001", t) for t in ("trip_updates", "gtfs_trips", "gtfs_stop_times")]
+    assert held_by_readers(dated_delays(*tables)) == [[]]
