@@ -15,6 +15,7 @@ JOBS = [
     "alert_delay_impact",
     "approx_delay_quantiles",
     "bus_bunching",
+    "delay_heatmap",
 ]
 
 
