@@ -16,6 +16,7 @@ JOBS = [
     "approx_delay_quantiles",
     "bus_bunching",
     "delay_heatmap",
+    "delay_propagation",
 ]
 
 
