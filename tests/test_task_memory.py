@@ -17,6 +17,7 @@ JOBS = [
     "bus_bunching",
     "delay_heatmap",
     "delay_propagation",
+    "final_prediction",
 ]
 
 
