@@ -18,6 +18,7 @@ JOBS = [
     "delay_heatmap",
     "delay_propagation",
     "final_prediction",
+    "headway_regularity",
 ]
 
 
