@@ -19,6 +19,7 @@ JOBS = [
     "delay_propagation",
     "final_prediction",
     "headway_regularity",
+    "missed_transfers",
 ]
 
 
