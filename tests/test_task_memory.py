@@ -20,6 +20,7 @@ JOBS = [
     "final_prediction",
     "headway_regularity",
     "missed_transfers",
+    "mode_reliability",
 ]
 
 
