@@ -21,6 +21,7 @@ JOBS = [
     "headway_regularity",
     "missed_transfers",
     "mode_reliability",
+    "route_delay_drift",
 ]
 
 
