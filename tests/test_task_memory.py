@@ -22,6 +22,7 @@ JOBS = [
     "missed_transfers",
     "mode_reliability",
     "route_delay_drift",
+    "route_on_time_daily",
 ]
 
 
