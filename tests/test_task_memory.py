@@ -23,6 +23,7 @@ JOBS = [
     "mode_reliability",
     "route_delay_drift",
     "route_on_time_daily",
+    "speed_profile",
 ]
 
 
