@@ -24,6 +24,7 @@ JOBS = [
     "route_delay_drift",
     "route_on_time_daily",
     "speed_profile",
+    "weather_delay_regression",
 ]
 
 
