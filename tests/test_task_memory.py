@@ -25,6 +25,7 @@ JOBS = [
     "route_on_time_daily",
     "speed_profile",
     "weather_delay_regression",
+    "weather_impact",
 ]
 
 
