@@ -76,11 +76,12 @@ def late_rows(df: DataFrame, table_name: str) -> DataFrame:
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows and exact duplicates per ingest day (NULL equals NULL).
 
-    Whole rows are grouped once (duplicates combine map-side), then counted
-    per day.
+    Whole rows are grouped once, then counted per day.  They are dealt by
+    value before they are grouped: few rows repeat, so grouping each input
+    split first would only hold all of its rows in memory.
     """
     cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (per_row.groupBy("ingest_date")
             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "ingest_date", "rows", "distinct_rows",
