@@ -13,6 +13,7 @@ from tramline.sources.tables import read_table
 HOLDING = ("Sort", "SortAggregate", "HashAggregate", "ObjectHashAggregate", "Window")
 JOBS = [
     "duplicate_rows_report",
+    "prediction_error_by_horizon",
     "alert_delay_impact",
     "approx_delay_quantiles",
     "bus_bunching",
